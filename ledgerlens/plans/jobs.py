@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import kpis, reports, segmentation
-from ..sources.tables import load_bank
+from ..operators import ingest, kpis, quality, reports, segmentation
+from ..sources import exports
+from ..sources.tables import load_bank, read_table
+from . import store
 
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -156,3 +158,94 @@ def customer_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_category_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return kpis.monthly_category_breakdown(load_bank(spark, root).transactions)
+
+
+# --- quality, ingest and upkeep ------------------------------------------------
+
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_constraints(*load_bank(spark, root))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return quality.null_profile({"customers": bank.customers, "accounts": bank.accounts,
+                                 "transactions": bank.transactions})
+
+
+def orphan_records(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_records(*load_bank(spark, root))
+
+
+def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_transactions(load_bank(spark, root).transactions)
+
+
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return quality.balance_reconciliation(bank.accounts, bank.transactions)
+
+
+def clean_tables(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return store.clean_tables(spark, bank.accounts, bank.transactions,
+                              store.fresh_root(spark, "clean_tables"))
+
+
+def data_quality_run(spark: SparkSession, root: str) -> DataFrame:
+    return store.data_quality_run(spark, *load_bank(spark, root),
+                                  store.fresh_root(spark, "data_quality_run"))
+
+
+def read_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    return exports.read_csv_export(_table(spark, root, "export_lines"))
+
+
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return exports.apply_defaults(_table(spark, root, "export_lines"))
+
+
+def assign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.assign_keys(_table(spark, root, "export_lines"),
+                              load_bank(spark, root).customers)
+
+
+def type_audit(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.type_audit(_table(spark, root, "export_lines"))
+
+
+def ingest_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    return store.ingest_exports(spark, _table(spark, root, "export_lines"),
+                                _table(spark, root, "city_pool"), *load_bank(spark, root)[:2],
+                                store.fresh_root(spark, "ingest_csv_exports"))
+
+
+def upsert_account_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return store.upsert_accounts(spark, load_bank(spark, root).accounts,
+                                 _table(spark, root, "account_updates"),
+                                 store.fresh_root(spark, "upsert_account_snapshot"))
+
+
+def account_state_history(spark: SparkSession, root: str) -> DataFrame:
+    return store.write_account_history(spark, load_bank(spark, root).accounts,
+                                       _table(spark, root, "account_updates"),
+                                       store.fresh_root(spark, "account_state_history"))
+
+
+def cascade_delete_closures(spark: SparkSession, root: str) -> DataFrame:
+    return store.cascade_delete_closures(spark, _table(spark, root, "closure_requests"),
+                                         *load_bank(spark, root),
+                                         store.fresh_root(spark, "cascade_delete_closures"))
+
+
+def store_bank_tables(spark: SparkSession, root: str) -> DataFrame:
+    return store.store_bank_tables(spark, *load_bank(spark, root),
+                                   store.fresh_root(spark, "store_bank_tables"))
+
+
+def incremental_transaction_load(spark: SparkSession, root: str) -> DataFrame:
+    return store.incremental_transaction_load(spark, load_bank(spark, root).transactions,
+                                              store.fresh_root(spark, "incremental_load"))
