@@ -249,3 +249,65 @@ def store_bank_tables(spark: SparkSession, root: str) -> DataFrame:
 def incremental_transaction_load(spark: SparkSession, root: str) -> DataFrame:
     return store.incremental_transaction_load(spark, load_bank(spark, root).transactions,
                                               store.fresh_root(spark, "incremental_load"))
+
+
+# --- synthetic tables ------------------------------------------------------------
+
+def _synthetic(spark: SparkSession, root: str, label: str) -> dict:
+    return store.generate_bank_dataset(spark, _table(spark, root, "city_pool"),
+                                       store.fresh_root(spark, label))
+
+
+def generate_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _synthetic(spark, root, "generate_customers")["customers"]
+
+
+def generate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return _synthetic(spark, root, "generate_accounts")["accounts"]
+
+
+def generate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return _synthetic(spark, root, "generate_transactions")["transactions"]
+
+
+def generate_bank_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return _synthetic(spark, root, "generate_bank_dataset")["table_row_counts"]
+
+
+# --- streams over the stored feeds ------------------------------------------------
+
+def _feed(root: str, name: str) -> str:
+    """The stored feed's files as a stream source pattern."""
+    return f"{root.rstrip('/')}/{name}*.parquet"
+
+
+def stream_monthly_debit_totals(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+    return streams.monthly_debit_totals(spark, _feed(root, "bank_transactions"),
+                                        store.fresh_root(spark, "stream_monthly_debit_totals"))
+
+
+def stream_account_last_activity(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+    return streams.account_last_activity(spark, _feed(root, "bank_transactions"),
+                                         store.fresh_root(spark, "stream_account_last_activity"))
+
+
+def stream_transaction_dedup(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+    return streams.transaction_dedup(spark, _feed(root, "bank_transactions"),
+                                     store.fresh_root(spark, "stream_transaction_dedup"))
+
+
+def stream_validate_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+    return streams.validate_quarantine(spark, _feed(root, "bank_transactions"),
+                                       load_bank(spark, root).accounts,
+                                       store.fresh_root(spark, "stream_validate_quarantine"))
+
+
+def stream_account_upserts(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+    return streams.account_upserts(spark, load_bank(spark, root).accounts,
+                                   _feed(root, "account_updates"),
+                                   store.fresh_root(spark, "stream_account_upserts"))

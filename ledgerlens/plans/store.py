@@ -70,6 +70,22 @@ class TableStore:
     def count(self, name: str) -> int:
         return self.read(name).count()
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
+        """Overwrite only the partitions of ``name`` that ``df`` has rows for.
+
+        ``df`` is checkpointed first, so it may be derived from the very
+        partitions it replaces.
+        """
+        df = df.checkpoint(eager=True)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(self.path(name)))
+
+    def read_partitions(self, name: str, partition_col: str, values: list) -> DataFrame | None:
+        """Rows of the given partitions, or None if the table does not exist yet."""
+        if not self.exists(name):
+            return None
+        return self.spark.read.parquet(self.path(name)).filter(F.col(partition_col).isin(values))
+
 
 def _counts(spark: SparkSession, pairs: list[tuple[str, int]], label: str = "table_name"):
     return spark.createDataFrame(pairs, f"{label} string, total_rows bigint")
@@ -282,3 +298,21 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, city_pool: DataFrame,
     for f in files:
         _commit(store, "ingest_commits", f)
     return store.read("export_outcomes")
+
+
+def generate_bank_dataset(spark: SparkSession, city_pool: DataFrame, root: str,
+                          n_customers: int = 200, cap: int = 300, n_transactions: int = 1000,
+                          now: str = "2027-01-01 00:00:00", seed: int = 42,
+                          namespace: str = "synthetic") -> dict[str, DataFrame]:
+    """Write synthetic customers, accounts and transactions; return the stored tables
+    and the two diagnostics computed on them."""
+    from ..operators import reports, synthetic
+    store = TableStore(spark, root, namespace)
+    store.write("customers", synthetic.generate_customers(spark, city_pool, n_customers, now, seed))
+    store.write("accounts", synthetic.generate_accounts(store.read("customers"), seed, cap))
+    store.write("transactions", synthetic.generate_transactions(
+        spark, store.read("accounts"), n_transactions, now, seed))
+    c, a, t = (store.read(n) for n in ("customers", "accounts", "transactions"))
+    return {"customers": c, "accounts": a, "transactions": t,
+            "city_region_counts": reports.city_region_counts(c),
+            "table_row_counts": reports.table_row_counts(c, a, t)}
