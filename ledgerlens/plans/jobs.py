@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ingest, kpis, quality, reports, segmentation
+from ..operators import (estimates, identity, ingest, kpis, models, quality, reports,
+                         segmentation)
 from ..sources import exports
 from ..sources.tables import load_bank, read_table
-from . import store
+from . import runs, store
 
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -311,3 +312,70 @@ def stream_account_upserts(spark: SparkSession, root: str) -> DataFrame:
     return streams.account_upserts(spark, load_bank(spark, root).accounts,
                                    _feed(root, "account_updates"),
                                    store.fresh_root(spark, "stream_account_upserts"))
+
+
+# --- estimates, samples, models and identity ------------------------------------------
+
+def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return estimates.approx_monthly_active_customers(bank.accounts, bank.transactions)
+
+
+def approx_balance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_balance_quantiles(load_bank(spark, root).accounts)
+
+
+def approx_heavy_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_heavy_accounts(load_bank(spark, root).transactions)
+
+
+def approx_spend_quintile_cuts(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_spend_quintile_cuts(segmentation.rfm_metrics(*load_bank(spark, root)))
+
+
+def stratified_sample_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.stratified_sample_by_month(load_bank(spark, root).transactions)
+
+
+def rfm_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.rfm_kmeans_segments(*load_bank(spark, root))
+
+
+def churn_propensity_scores(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return store.churn_propensity_job(spark, bank.accounts, bank.transactions,
+                                      store.fresh_root(spark, "churn_propensity_scores"))
+
+
+def monthly_debit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.monthly_debit_forecast(load_bank(spark, root).transactions)
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return identity.customer_identity_clusters(load_bank(spark, root).customers)
+
+
+# --- report runs and the nightly batch ---------------------------------------------------
+
+def core_analysis_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.core_analysis_run(spark, *load_bank(spark, root),
+                                  store.fresh_root(spark, "core_analysis_run"))
+
+
+def segmentation_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.segmentation_run(spark, *load_bank(spark, root),
+                                 store.fresh_root(spark, "segmentation_run"))
+
+
+def executive_kpi_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.executive_kpi_run(spark, *load_bank(spark, root),
+                                  store.fresh_root(spark, "executive_kpi_run"))
+
+
+def nightly_bank_refresh(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    inputs = {"customers": bank.customers, "accounts": bank.accounts,
+              "transactions": bank.transactions}
+    for name in ("export_lines", "account_updates", "closure_requests", "city_pool"):
+        inputs[name] = _table(spark, root, name)
+    return runs.nightly_bank_refresh(spark, inputs, store.fresh_root(spark, "nightly_bank_refresh"))

@@ -316,3 +316,18 @@ def generate_bank_dataset(spark: SparkSession, city_pool: DataFrame, root: str,
     return {"customers": c, "accounts": a, "transactions": t,
             "city_region_counts": reports.city_region_counts(c),
             "table_row_counts": reports.table_row_counts(c, a, t)}
+
+
+def churn_propensity_job(spark: SparkSession, a: DataFrame, t: DataFrame, root: str,
+                         as_of="2027-01-01", horizon: int = 90, namespace: str = "models"
+                         ) -> DataFrame:
+    """Train the churn model, save it, and write and return the scores table."""
+    from ..operators import models
+    from pyspark.ml.functions import vector_to_array
+    store = TableStore(spark, root, namespace)
+    model, features = models.churn_propensity_model(a, t, as_of, horizon)
+    model.write().overwrite().save(store.path("churn_model"))
+    scores = model.transform(features).select(
+        "account_id", vector_to_array("probability")[1].alias("churn_score"))
+    store.write("churn_scores", scores)
+    return store.read("churn_scores")
