@@ -215,8 +215,9 @@ def incremental_transaction_load(spark: SparkSession, source: DataFrame, root: s
     id ranges at approximate quantiles.  Each batch drops ids it repeats and
     ids already in the ledger (an anti-join on the id, so a batch that was
     written but not yet logged adds nothing when rerun), appends the rest to
-    the month-partitioned ledger and logs the batch as committed; a restart
-    skips logged batches.
+    the month-partitioned ledger and logs the batch, named by its id range, as
+    committed; a restart skips logged batches.  The anti-join alone keeps the
+    ledger exact, the log only saves repeated work.
     """
     store = TableStore(spark, root, namespace)
     rows = tables.conform(source, tables.TRANSACTIONS)
@@ -224,10 +225,10 @@ def incremental_transaction_load(spark: SparkSession, source: DataFrame, root: s
     bounds = [None] + sorted(set(cuts)) + [None]
     done = _commit_log(store, "ledger_commits")
     for i in range(len(bounds) - 1):
-        step = f"batch-{i}"
+        lo, hi = bounds[i], bounds[i + 1]
+        step = f"ids-{lo}-{hi}"
         if step in done:
             continue
-        lo, hi = bounds[i], bounds[i + 1]
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("transaction_id") > F.lit(lo))
