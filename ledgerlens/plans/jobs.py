@@ -255,8 +255,13 @@ def incremental_transaction_load(spark: SparkSession, root: str) -> DataFrame:
 # --- synthetic tables ------------------------------------------------------------
 
 def _synthetic(spark: SparkSession, root: str, label: str) -> dict:
-    return store.generate_bank_dataset(spark, _table(spark, root, "city_pool"),
-                                       store.fresh_root(spark, label))
+    """A synthetic twin of the stored bank: as many customers, accounts (the cap)
+    and transactions as the stored tables hold."""
+    bank = load_bank(spark, root)
+    return store.generate_bank_dataset(
+        spark, _table(spark, root, "city_pool"), store.fresh_root(spark, label),
+        n_customers=bank.customers.count(), cap=bank.accounts.count(),
+        n_transactions=bank.transactions.count())
 
 
 def generate_customers(spark: SparkSession, root: str) -> DataFrame:
