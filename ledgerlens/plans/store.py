@@ -43,10 +43,34 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
-    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
+    def qualified(self, name: str) -> str:
+        return f"`{self.namespace}`.`{name}`"
+
+    def _bucketed(self, name: str) -> bool:
+        if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+            return False
+        info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return any(r[0] == "Num Buckets" for r in info)  # table metadata rows
+
+    def write(self, name: str, df: DataFrame, mode: str = "overwrite",
+              bucket_by: str | None = None) -> None:
+        """Write a table; ``bucket_by`` stores it hash-bucketed on that key.
+
+        A bucketed table is read back with its bucketing, so grouping or
+        deduplicating on the key (and joining on it) needs no shuffle.
+        Bucket count is the session's shuffle partition count.
+        """
         parts = PARTITIONS.get(name, [])
         if parts and "month" in parts and "month" not in df.columns:
             df = df.withColumn("month", month_of("transaction_date"))
+        if bucket_by and (self._bucketed(name) or not self.exists(name)):
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = (df.write.mode(mode).option("path", self.path(name))
+                      .bucketBy(buckets, bucket_by).sortBy(bucket_by))
+            if parts:
+                writer = writer.partitionBy(*parts)
+            writer.saveAsTable(self.qualified(name))
+            return
         writer = df.write.mode(mode)
         if parts:
             writer = writer.partitionBy(*parts)
@@ -62,7 +86,11 @@ class TableStore:
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        if self._bucketed(name):
+            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+            df = self.spark.table(self.qualified(name))
+        else:
+            df = self.spark.read.parquet(self.path(name))
         if name in PARTITIONS:
             df = df.drop(*PARTITIONS[name])
         return df
@@ -99,7 +127,7 @@ def store_bank_tables(spark: SparkSession, c: DataFrame, a: DataFrame, t: DataFr
     store = TableStore(spark, root, namespace)
     for name, df, schema in (("customers", c, tables.CUSTOMERS), ("accounts", a, tables.ACCOUNTS),
                              ("transactions", t, tables.TRANSACTIONS)):
-        store.write(name, tables.conform(df, schema), mode)
+        store.write(name, tables.conform(df, schema), mode, bucket_by=schema.fieldNames()[0])
     # Read back from storage: the row counts are those of the stored tables.
     return _counts(spark, [(n, store.count(n)) for n in ("customers", "accounts", "transactions")])
 
@@ -108,8 +136,8 @@ def write_clean_tables(spark: SparkSession, a: DataFrame, t: DataFrame, root: st
                        namespace: str = "clean") -> TableStore:
     """Write cleaned accounts and transactions (overwrite, so reruns are identical)."""
     store = TableStore(spark, root, namespace)
-    store.write("accounts", quality.cleaned_accounts(a))
-    store.write("transactions", quality.cleaned_transactions(t))
+    store.write("accounts", quality.cleaned_accounts(a), bucket_by="account_id")
+    store.write("transactions", quality.cleaned_transactions(t), bucket_by="transaction_id")
     return store
 
 
