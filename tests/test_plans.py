@@ -90,3 +90,14 @@ def test_nightly_refresh_resumes_after_a_stop(spark, scratch):
     fresh = os.path.join(scratch, "uninterrupted")
     clean = runs.nightly_bank_refresh(spark, inputs, fresh).orderBy("stage_order").collect()
     assert [tuple(r) for r in clean] == [tuple(r) for r in out]
+
+
+def test_quarantine_writes_breaching_rows(spark, scratch):
+    c, a, t = load_bank(spark, scale_dir("odd"))
+    breaches = store.quarantine_breaches(spark, c, a, t, scratch)
+    q = store.TableStore(spark, scratch, "quarantine")
+    for name, key in (("customers", "customer_id"), ("accounts", "account_id"),
+                      ("transactions", "transaction_id")):
+        want = {r[0] for r in breaches.filter(F.col("table_name") == name).select("row_key").collect()}
+        got = {r[0] for r in q.read(name).select(key).collect()}
+        assert got == want
