@@ -46,11 +46,23 @@ class TableStore:
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
 
-    def _bucketed(self, name: str) -> bool:
+    def _catalog_info(self, name: str) -> dict | None:
+        """Catalog metadata of ``name`` if it is registered for this store's path."""
         if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
-            return False
-        info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
-        return any(r[0] == "Num Buckets" for r in info)  # table metadata rows
+            return None
+        info = {r[0]: r[1] for r in
+                self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()}
+        location = (info.get("Location") or "").replace("file:", "").rstrip("/")
+        if location != self.path(name).replace("file:", "").rstrip("/"):
+            # Registered for another warehouse root: forget the entry (an
+            # external table, so its files stay where they are).
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            return None
+        return info
+
+    def _bucketed(self, name: str) -> bool:
+        info = self._catalog_info(name)
+        return info is not None and "Num Buckets" in info
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite",
               bucket_by: str | None = None) -> None:
@@ -79,6 +91,7 @@ class TableStore:
 
     def _register(self, name: str) -> None:
         qualified = f"`{self.namespace}`.`{name}`"
+        self._catalog_info(name)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet "
                        f"LOCATION '{self.path(name)}'")
         if name in PARTITIONS:
