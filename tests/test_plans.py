@@ -41,7 +41,7 @@ def test_incremental_load_resumes(spark, scratch):
 
 def test_incremental_load_after_partial_run(spark, scratch):
     t = load_bank(spark, scale_dir("odd")).transactions
-    half = t.filter(F.col("transaction_id") % 2 == 0)
+    half = t.filter(F.col("transaction_date") < F.lit("2024-01-01").cast("timestamp_ntz"))
     store.incremental_transaction_load(spark, half, scratch, batches=3, namespace="partial")
     full = store.incremental_transaction_load(spark, t, scratch, batches=3, namespace="partial")
     assert full.count() == t.select("transaction_id").distinct().count()
