@@ -55,16 +55,17 @@ def global_position(df: DataFrame, order: Order, *, rows_per_bucket: int = 2_000
     buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
     cols = [c for c, _ in order]
     if buckets == 1:
-        with_bucket = df.withColumn("_bucket", F.lit(0))
-    else:
-        per_bucket_sample = 32
-        fraction = min(1.0, per_bucket_sample * buckets / max(n, 1))
-        sample = [tuple(r) for r in df.select(*cols).sample(fraction=fraction, seed=seed).collect()]
-        sample.sort(key=_python_key(order))
-        step = len(sample) / buckets
-        cuts = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)},
-                      key=_python_key(order))
-        with_bucket = df.withColumn("_bucket", _bucket_expr(order, cuts, 0, len(cuts)))
+        # Small input: one ordered pass, no offsets to add.
+        ordered = Window.partitionBy(F.lit(0)).orderBy(*_sort_columns(order))
+        return df.withColumn("_pos", F.row_number().over(ordered) - 1), n
+    # A bounded sample (about 32 rows per bucket) fixes the cut points.
+    fraction = min(1.0, 32 * buckets / max(n, 1))
+    sample = [tuple(r) for r in df.select(*cols).sample(fraction=fraction, seed=seed).collect()]
+    sample.sort(key=_python_key(order))
+    step = len(sample) / buckets
+    cuts = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)},
+                  key=_python_key(order))
+    with_bucket = df.withColumn("_bucket", _bucket_expr(order, cuts, 0, len(cuts)))
     counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_bucket",
