@@ -158,3 +158,19 @@ def monthly_category_breakdown(t: DataFrame) -> DataFrame:
                          "transaction_type")
             .agg(F.count(F.lit(1)).alias("cnt"), money_sum("amount").alias("total_volume"))
             .orderBy("month", "transaction_category", "transaction_type"))
+
+
+def category_share_trend(t: DataFrame) -> DataFrame:
+    """Each Debit category's share of monthly Debit spend and its change since the
+    category's previous month with debits (percentage points)."""
+    per = (debits(t, ["transaction_category", "amount", "transaction_date"])
+           .groupBy(month_of("transaction_date").alias("month"), "transaction_category")
+           .agg(F.sum("amount").cast(SUM).alias("debit_amount")))
+    month_total = F.sum("debit_amount").over(Window.partitionBy("month"))
+    shares = per.withColumn("share_pct", pct("debit_amount", month_total))
+    # One row per (category, month): each category partition holds its months only.
+    prev = F.lag("share_pct").over(Window.partitionBy("transaction_category").orderBy("month"))
+    return (shares.withColumn("previous_share_pct", prev)
+            .withColumn("share_change_pts",
+                        (F.col("share_pct") - F.col("previous_share_pct")).cast("decimal(38,2)"))
+            .orderBy("month", "transaction_category"))

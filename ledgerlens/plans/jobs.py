@@ -384,3 +384,7 @@ def nightly_bank_refresh(spark: SparkSession, root: str) -> DataFrame:
     for name in ("export_lines", "account_updates", "closure_requests", "city_pool"):
         inputs[name] = _table(spark, root, name)
     return runs.nightly_bank_refresh(spark, inputs, store.fresh_root(spark, "nightly_bank_refresh"))
+
+
+def category_share_trend(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.category_share_trend(load_bank(spark, root).transactions)
