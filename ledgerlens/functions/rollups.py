@@ -64,7 +64,8 @@ def account_activity(t: DataFrame) -> DataFrame:
     """Per account over distinct transactions of any type.
 
     Columns: ``account_id, txn_count, txn_volume, last_txn, credit_count,
-    debit_count, credit_volume, debit_volume`` (missing sides are 0).
+    debit_count, credit_volume, debit_volume, last_debit`` (missing sides are
+    0, ``last_debit`` NULL).
     """
     is_credit = F.col("transaction_type") == CREDIT
     is_debit = F.col("transaction_type") == DEBIT
@@ -78,6 +79,7 @@ def account_activity(t: DataFrame) -> DataFrame:
         F.count_if(is_debit).alias("debit_count"),
         F.coalesce(money_sum("amount", is_credit), F.lit(0).cast(SUM)).alias("credit_volume"),
         F.coalesce(money_sum("amount", is_debit), F.lit(0).cast(SUM)).alias("debit_volume"),
+        F.max(F.when(is_debit, F.col("transaction_date"))).alias("last_debit"),
     )
 
 

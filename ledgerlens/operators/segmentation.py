@@ -30,10 +30,20 @@ HIBERNATING = "Hibernating/Dormant"
 REGULAR = "Regular"
 
 
-def rfm_metrics(c: DataFrame, a: DataFrame, t: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Recency, frequency and monetary value of Debit activity for every customer."""
-    per_customer = roll_up_to_customers(
-        spend_by_account(debits(t, ["account_id", "amount", "transaction_date"])), a)
+def rfm_metrics(c: DataFrame, a: DataFrame, t: DataFrame, as_of=DEFAULT_AS_OF,
+                activity: DataFrame | None = None) -> DataFrame:
+    """Recency, frequency and monetary value of Debit activity for every customer.
+
+    ``activity`` may carry a precomputed :func:`account_activity` of ``t``, so
+    callers building several reports read and deduplicate the ledger once.
+    """
+    if activity is None:
+        per_account = spend_by_account(debits(t, ["account_id", "amount", "transaction_date"]))
+    else:
+        per_account = activity.filter(F.col("debit_count") > 0).select(
+            "account_id", F.col("debit_count").alias("n"), F.col("debit_volume").alias("amount"),
+            F.col("last_debit").alias("last"))
+    per_customer = roll_up_to_customers(per_account, a)
     return (c.select("customer_id", full_name().alias("customer_name"), "city")
             .join(per_customer, "customer_id", "left")
             .select("customer_id", "customer_name", "city",
@@ -50,14 +60,14 @@ def _label(r, f, m):
 
 
 def rfm_scored(c: DataFrame, a: DataFrame, t: DataFrame, as_of=DEFAULT_AS_OF,
-               **ranking) -> DataFrame:
+               activity: DataFrame | None = None, **ranking) -> DataFrame:
     """:func:`rfm_metrics` with quintile scores and the segment label, unordered.
 
     The metrics are checkpointed to the shared folder once, since the three
     score orderings each read them several times.
     """
     work_dir(c.sparkSession)
-    metrics = (rfm_metrics(c, a, t, as_of)
+    metrics = (rfm_metrics(c, a, t, as_of, activity)
                .withColumn("recency_days",
                            F.coalesce("recency_days", F.lit(NO_DEBIT_RECENCY)).cast("int"))
                .checkpoint(eager=True))
@@ -111,10 +121,14 @@ def mom_debit_growth(t: DataFrame) -> DataFrame:
 
 
 def churn_tiers(a: DataFrame, t: DataFrame, as_of=DEFAULT_AS_OF, high_days: int = 180,
-                medium_days: int = 90, min_balance=50000) -> DataFrame:
+                medium_days: int = 90, min_balance=50000,
+                activity: DataFrame | None = None) -> DataFrame:
     """Active accounts with days since last activity and their churn tier."""
-    last = (t.select("account_id", "transaction_date").groupBy("account_id")
-            .agg(F.max("transaction_date").alias("_last")))
+    if activity is None:
+        last = (t.select("account_id", "transaction_date").groupBy("account_id")
+                .agg(F.max("transaction_date").alias("_last")))
+    else:
+        last = activity.select("account_id", F.col("last_txn").alias("_last"))
     days = F.coalesce(days_since("_last", as_of), F.lit(NO_ACTIVITY_DAYS)).cast("int")
     base = (active_accounts(a, ["customer_id", "balance"])
             .join(last, "account_id", "left")
@@ -219,24 +233,28 @@ def hnwi_churn_exposure(c: DataFrame, a: DataFrame, t: DataFrame, as_of=DEFAULT_
 def customer_360(c: DataFrame, a: DataFrame, t: DataFrame, as_of=DEFAULT_AS_OF,
                  **ranking) -> DataFrame:
     """One wide row per customer: holdings, deposits, spend, inflow, segment, worst tier."""
+    work_dir(c.sparkSession)
+    # One deduplicated pass over the ledger feeds flows, tiers and RFM scores.
+    activity = account_activity(t).checkpoint(eager=True)
     acc = accounts(a, ["customer_id", "account_status", "balance"])
     is_active = F.col("account_status") == ACTIVE
     holdings = acc.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_accounts"),
         F.count_if(is_active).alias("active_accounts"),
         money_sum("balance", is_active).alias("active_balance"))
-    activity = account_activity(t).select("account_id", "credit_volume", "debit_volume")
-    flows = (activity.join(acc.select("account_id", "customer_id"), "account_id")
+    flows = (activity.select("account_id", "credit_volume", "debit_volume")
+             .join(acc.select("account_id", "customer_id"), "account_id")
              .groupBy("customer_id")
              .agg(F.sum("debit_volume").alias("total_spend"),
                   F.sum("credit_volume").alias("total_inflow")))
     severity = (F.when(F.col("risk_tier") == HIGH, 3)
                 .when(F.col("risk_tier") == MEDIUM, 2).otherwise(1))
-    worst = (churn_tiers(a, t, as_of).groupBy("customer_id")
+    worst = (churn_tiers(a, t, as_of, activity=activity).groupBy("customer_id")
              .agg(F.max(severity).alias("_sev")))
     worst_name = (F.when(F.col("_sev") == 3, HIGH).when(F.col("_sev") == 2, MEDIUM)
                   .when(F.col("_sev") == 1, LOW))
-    segments = rfm_scored(c, a, t, as_of, **ranking).select("customer_id", "segmentation_status")
+    segments = rfm_scored(c, a, t, as_of, activity, **ranking).select(
+        "customer_id", "segmentation_status")
     active_balance = zero_if_null("active_balance")
     return (c.select("customer_id")
             .join(holdings, "customer_id", "left")
