@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import (SUM, days_since, full_name, money_sum, month_of, pct, ratio,
+from ..functions.expressions import (days_since, full_name, money_sum, month_of, pct, ratio,
                                      as_decimal, zero_if_null)
 from ..functions.ranking import dense_rank_within, ntile
-from ..functions.rollups import (ACTIVE, CREDIT, DEBIT, account_activity, accounts,
+from ..functions.rollups import (ACTIVE, DEBIT, account_activity, accounts,
                                  active_accounts, debits, roll_up_to_customers,
                                  spend_by_account, transactions_where)
 from ..session import work_dir
