@@ -174,3 +174,33 @@ def category_share_trend(t: DataFrame) -> DataFrame:
             .withColumn("share_change_pts",
                         (F.col("share_pct") - F.col("previous_share_pct")).cast("decimal(38,2)"))
             .orderBy("month", "transaction_category"))
+
+
+def customer_monthly_flow(a: DataFrame, t: DataFrame) -> DataFrame:
+    """Per owning customer and month: credits, debits, net flow and the running net
+    flow since the customer's first active month (a drill-down for relationship managers).
+
+    Flows are pre-aggregated per (account, month) before the owner is attached;
+    the running total is a window per customer over at most one row per month.
+    """
+    is_credit = F.col("transaction_type") == "Credit"
+    is_debit = F.col("transaction_type") == "Debit"
+    per_account = (transactions_where(t, None, ["account_id", "transaction_type", "amount",
+                                                "transaction_date"])
+                   .groupBy("account_id", month_of("transaction_date").alias("month"))
+                   .agg(F.count_if(is_credit).alias("_cn"),
+                        F.sum(F.when(is_credit, F.col("amount"))).alias("_ca"),
+                        F.count_if(is_debit).alias("_dn"),
+                        F.sum(F.when(is_debit, F.col("amount"))).alias("_da")))
+    per_customer = (per_account.join(accounts(a, ["customer_id"]), "account_id")
+                    .groupBy("customer_id", "month")
+                    .agg(F.sum("_cn").alias("credit_count"),
+                         zero_if_null(F.sum("_ca")).alias("credit_amount"),
+                         F.sum("_dn").alias("debit_count"),
+                         zero_if_null(F.sum("_da")).alias("debit_amount")))
+    net = (F.col("credit_amount") - F.col("debit_amount")).cast("decimal(26,2)")
+    running = Window.partitionBy("customer_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (per_customer.withColumn("net_flow", net)
+            .withColumn("cumulative_net_flow", F.sum("net_flow").over(running))
+            .orderBy("customer_id", "month"))

@@ -388,3 +388,8 @@ def nightly_bank_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def category_share_trend(spark: SparkSession, root: str) -> DataFrame:
     return kpis.category_share_trend(load_bank(spark, root).transactions)
+
+
+def customer_monthly_flow(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return kpis.customer_monthly_flow(bank.accounts, bank.transactions)
