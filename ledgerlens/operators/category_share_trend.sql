@@ -13,4 +13,4 @@ SELECT month, transaction_category, CAST(amt AS DECIMAL(25,2)) AS debit_amount,
        lag(share_pct) OVER (PARTITION BY transaction_category ORDER BY month) AS previous_share_pct,
        CAST(share_pct - lag(share_pct) OVER (PARTITION BY transaction_category ORDER BY month)
             AS DECIMAL(38,2)) AS share_change_pts
-FROM s ORDER BY month, transaction_category
+FROM s ORDER BY month, transaction_category NULLS FIRST

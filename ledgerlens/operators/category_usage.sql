@@ -7,4 +7,4 @@ SELECT transaction_category, transaction_type, cnt,
        CAST(sign(vol) * ((2 * abs(CAST(vol * 100 AS HUGEINT)) + cnt) // (2 * cnt)) AS DECIMAL(38,0)) * 0.01
          AS avg_transaction_size
 FROM g
-ORDER BY cnt DESC, transaction_category, transaction_type
+ORDER BY cnt DESC, transaction_category NULLS FIRST, transaction_type NULLS FIRST

@@ -16,4 +16,4 @@ SELECT city, total_customers, total_active_accounts,
                // (2 * abs(nullif(CAST(total * 100 AS HUGEINT), 0)))) AS DECIMAL(38,0)) * 0.01
          AS pct_of_total_bank_deposits
 FROM w
-ORDER BY total_regional_deposits DESC, city
+ORDER BY total_regional_deposits DESC, city NULLS FIRST

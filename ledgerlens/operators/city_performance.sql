@@ -12,4 +12,4 @@ SELECT cust.city, cust.region, cust.total_customers,
        CAST(coalesce(act.vol, 0) AS DECIMAL(25,2)) AS total_transaction_volume
 FROM cust LEFT JOIN act
   ON cust.city IS NOT DISTINCT FROM act.city AND cust.region IS NOT DISTINCT FROM act.region
-ORDER BY total_transaction_volume DESC, cust.city, cust.region
+ORDER BY total_transaction_volume DESC, cust.city NULLS FIRST, cust.region NULLS FIRST

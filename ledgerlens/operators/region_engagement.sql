@@ -10,4 +10,4 @@ SELECT region, total_accounts, active_accounts, dormant_account,
        CAST((2 * 10000 * CAST(dormant_account AS HUGEINT) + total_accounts) // (2 * total_accounts)
             AS DECIMAL(38,0)) * 0.01 AS dormancy_rate_percentage
 FROM g
-ORDER BY total_accounts DESC, region
+ORDER BY total_accounts DESC, region NULLS FIRST

@@ -14,4 +14,4 @@ SELECT region, month, transacting_customers, debit_count,
             * ((2 * abs(CAST(amt * 1000000 AS HUGEINT)) + abs(CAST(total * 100 AS HUGEINT)))
                // (2 * abs(nullif(CAST(total * 100 AS HUGEINT), 0)))) AS DECIMAL(38,0)) * 0.01
          AS region_share_pct
-FROM w ORDER BY month, region
+FROM w ORDER BY month, region NULLS FIRST

@@ -11,4 +11,4 @@ s AS (
 r AS (SELECT *, dense_rank() OVER (PARTITION BY city ORDER BY spend DESC) AS rk FROM s)
 SELECT city, customer_name, CAST(spend AS DECIMAL(25,2)) AS total_spend_amount
 FROM r WHERE rk = 1
-ORDER BY total_spend_amount DESC, city, customer_name
+ORDER BY total_spend_amount DESC, city NULLS FIRST, customer_name
