@@ -54,18 +54,48 @@ def executive_reports(c: DataFrame, a: DataFrame, t: DataFrame):
     }
 
 
-def core_analysis_run(spark, c, a, t, root, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
-    """Store the thirteen core reports; one row per report with rows written."""
+def stage_inputs(spark: SparkSession, c: DataFrame, a: DataFrame, t: DataFrame, root: str):
+    """Write one deduplicated copy of the inputs, bucketed by key, and read it back.
+
+    Every report of a run counts a stored copy once and deduplicates on the
+    key; over these bucketed tables that deduplication plans no shuffle, so a
+    run shuffles the ledger once here instead of once per report.
+    """
+    store = TableStore(spark, root, "run_inputs")
+    store.write("customers", tables.conform(c, tables.CUSTOMERS), bucket_by="customer_id")
+    store.write("accounts", tables.conform(a, tables.ACCOUNTS).dropDuplicates(["account_id"]),
+                bucket_by="account_id")
+    store.write("transactions",
+                tables.conform(t, tables.TRANSACTIONS).dropDuplicates(["transaction_id"]),
+                bucket_by="transaction_id")
+    return (tables.conform(store.read("customers"), tables.CUSTOMERS),
+            tables.conform(store.read("accounts"), tables.ACCOUNTS),
+            tables.conform(store.read("transactions"), tables.TRANSACTIONS))
+
+
+def core_analysis_run(spark, c, a, t, root, as_of=reports.DEFAULT_AS_OF,
+                      staged: bool = False) -> DataFrame:
+    """Store the thirteen core reports; one row per report with rows written.
+
+    ``staged`` says the inputs are already deduplicated, key-bucketed tables.
+    """
+    if not staged:
+        c, a, t = stage_inputs(spark, c, a, t, root)
     return write_reports(spark, core_reports(c, a, t, as_of), root)
 
 
-def segmentation_run(spark, c, a, t, root, as_of=reports.DEFAULT_AS_OF) -> DataFrame:
+def segmentation_run(spark, c, a, t, root, as_of=reports.DEFAULT_AS_OF,
+                     staged: bool = False) -> DataFrame:
     """Store the four customer-intelligence reports."""
+    if not staged:
+        c, a, t = stage_inputs(spark, c, a, t, root)
     return write_reports(spark, segmentation_reports(c, a, t, as_of), root)
 
 
-def executive_kpi_run(spark, c, a, t, root) -> DataFrame:
+def executive_kpi_run(spark, c, a, t, root, staged: bool = False) -> DataFrame:
     """Store the five executive KPI reports."""
+    if not staged:
+        c, a, t = stage_inputs(spark, c, a, t, root)
     return write_reports(spark, executive_reports(c, a, t), root)
 
 
@@ -121,14 +151,15 @@ def nightly_bank_refresh(spark: SparkSession, inputs: dict[str, DataFrame], root
         clean = TableStore(spark, root, "nightly_clean")
         return bank.read("customers_open"), clean.read("accounts"), clean.read("transactions")
 
+    # The cleaned tables are deduplicated and bucketed by key already.
     def core_stage():
-        return core_analysis_run(spark, *cleaned(), root, as_of)
+        return core_analysis_run(spark, *cleaned(), root, as_of, staged=True)
 
     def segmentation_stage():
-        return segmentation_run(spark, *cleaned(), root, as_of)
+        return segmentation_run(spark, *cleaned(), root, as_of, staged=True)
 
     def kpi_stage():
-        return executive_kpi_run(spark, *cleaned(), root)
+        return executive_kpi_run(spark, *cleaned(), root, staged=True)
 
     stages = [("ingest_csv_exports", ingest_stage), ("upsert_account_snapshot", upsert_stage),
               ("cascade_delete_closures", closure_stage), ("data_quality_run", quality_stage),
