@@ -393,3 +393,17 @@ def category_share_trend(spark: SparkSession, root: str) -> DataFrame:
 def customer_monthly_flow(spark: SparkSession, root: str) -> DataFrame:
     bank = load_bank(spark, root)
     return kpis.customer_monthly_flow(bank.accounts, bank.transactions)
+
+
+def accounts_as_of(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import upkeep
+    history = upkeep.account_state_history(load_bank(spark, root).accounts,
+                                           _table(spark, root, "account_updates"))
+    return upkeep.accounts_as_of(history, "2026-07-01 00:00:00")
+
+
+def dormancy_reactivations(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import upkeep
+    history = upkeep.account_state_history(load_bank(spark, root).accounts,
+                                           _table(spark, root, "account_updates"))
+    return upkeep.dormancy_reactivations(history)
