@@ -101,3 +101,15 @@ def test_quarantine_writes_breaching_rows(spark, scratch):
         want = {r[0] for r in breaches.filter(F.col("table_name") == name).select("row_key").collect()}
         got = {r[0] for r in q.read(name).select(key).collect()}
         assert got == want
+
+
+def test_stores_under_different_roots_keep_their_own_tables(spark, scratch):
+    a = load_bank(spark, scale_dir("sf0.001")).accounts
+    first = store.TableStore(spark, os.path.join(scratch, "one"), "bank")
+    second = store.TableStore(spark, os.path.join(scratch, "two"), "bank")
+    first.write("accounts", a, bucket_by="account_id")
+    second.write("accounts", a.limit(5), bucket_by="account_id")
+    assert first.read("accounts").count() == a.count()
+    assert second.read("accounts").count() == 5
+    first.write("accounts", a.limit(7), bucket_by="account_id")
+    assert first.read("accounts").count() == 7 and second.read("accounts").count() == 5
