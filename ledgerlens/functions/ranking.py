@@ -1,15 +1,13 @@
 """Exact global ranking without funnelling all rows into one task.
 
 A window with an ``ORDER BY`` but no ``PARTITION BY`` (``ntile`` or
-``dense_rank`` over every customer) runs in a single task.  Here the total
-order is cut into range buckets at points taken from a bounded sample and
-frozen as literals, so every branch of the plan assigns the same bucket.
-Rows are numbered within their bucket by a partitioned window, and each
-bucket's offset comes from a prefix sum over the per-bucket counts, a table
-of at most ``max_buckets`` rows that is safe to broadcast.
-
-The order must be total (end it with a unique key) and its columns must not
-be NULL; callers replace NULLs before ranking.
+``dense_rank`` over every customer) runs in a single task.  Here the rows are
+range-partitioned and sorted once and written to the checkpoint folder; a
+row's position is its place in its partition plus the number of rows in the
+partitions before, a table of one row per partition.
+
+The order must be total: end it with a unique key.  NULLs sort as Spark sorts
+them, first when ascending and last when descending.
 """
 
 from __future__ import annotations
@@ -17,87 +15,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Order = list[tuple[str, bool]]  # (column, ascending)
-
-
-def _sort_columns(order: Order) -> list[Column]:
-    return [F.col(c).asc() if up else F.col(c).desc() for c, up in order]
+from ..session import work_dir
 
-
-def _before(order: Order, values: tuple) -> Column:
-    """Row strictly before the key ``values`` in the lexicographic order."""
-    expr = None
-    for (c, up), v in reversed(list(zip(order, values))):
-        lit = F.lit(v)
-        strictly = F.col(c) < lit if up else F.col(c) > lit
-        expr = strictly if expr is None else strictly | ((F.col(c) == lit) & expr)
-    return expr
-
-
-def _bucket_expr(order: Order, cuts: list[tuple], lo: int, hi: int) -> Column:
-    """Bucket number in [lo, hi] by binary search over the sorted cut points."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2  # cut index mid-1 separates bucket mid-1 and mid
-    return (F.when(_before(order, cuts[mid - 1]), _bucket_expr(order, cuts, lo, mid - 1))
-            .otherwise(_bucket_expr(order, cuts, mid, hi)))
+Order = list[tuple[str, bool]]  # (column, ascending)
 
 
-def global_position(df: DataFrame, order: Order, *, rows_per_bucket: int = 2_000_000,
-                    max_buckets: int = 4096, seed: int = 17,
-                    total: int | None = None) -> tuple[DataFrame, int]:
+def global_position(df: DataFrame, order: Order, *,
+                    partitions: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_pos``, the 0-based position of each row in ``order``.
 
-    Returns the DataFrame and the row count.  ``df`` is read several times
-    (count, sample, numbering), so pass a checkpointed or cached input.
+    Returns the DataFrame and the row count.  ``partitions`` defaults to the
+    session's shuffle partitions, coalesced by size at run time.
     """
-    n = df.count() if total is None else total
-    buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    cols = [c for c, _ in order]
-    if buckets == 1:
-        # Small input: one ordered pass, no offsets to add.
-        ordered = Window.partitionBy(F.lit(0)).orderBy(*_sort_columns(order))
-        return df.withColumn("_pos", F.row_number().over(ordered) - 1), n
-    # A bounded sample (about 32 rows per bucket) fixes the cut points.
-    fraction = min(1.0, 32 * buckets / max(n, 1))
-    sample = [tuple(r) for r in df.select(*cols).sample(fraction=fraction, seed=seed).collect()]
-    sample.sort(key=_python_key(order))
-    step = len(sample) / buckets
-    cuts = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)},
-                  key=_python_key(order))
-    with_bucket = df.withColumn("_bucket", _bucket_expr(order, cuts, 0, len(cuts)))
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_cnt").over(Window.orderBy("_bucket")
-                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_cnt")).alias("_offset"))
-    numbered = with_bucket.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*_sort_columns(order))))
-    # At most max_buckets rows: a bounded broadcast.
-    out = (numbered.join(F.broadcast(offsets), "_bucket")
-           .withColumn("_pos", F.col("_offset") + F.col("_rn") - 1)
-           .drop("_bucket", "_rn", "_offset"))
-    return out, n
-
-
-class _Desc:
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return self.v > other.v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-
-def _python_key(order: Order):
-    def key(row):
-        return tuple(v if up else _Desc(v) for v, (_, up) in zip(row, order))
-    return key
+    work_dir(df.sparkSession)
+    keys = [F.col(c).asc() if up else F.col(c).desc() for c, up in order]
+    ranged = (df.repartitionByRange(partitions, *keys) if partitions
+              else df.repartitionByRange(*keys))
+    # The id holds the partition number above 33 bits and the row's place below.
+    numbered = (ranged.sortWithinPartitions(*keys).checkpoint()
+                .withColumn("_id", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_id", 33)))
+    counts = numbered.groupBy("_part").agg(F.count("*").alias("_rows")).checkpoint()
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    # One row per partition: a bounded broadcast.
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn("_pos", F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1))
+            .drop("_part", "_id", "_before")), total
 
 
 def ntile_of_position(pos: str | Column, total: int, tiles: int) -> Column:

@@ -5,12 +5,9 @@ folded first name, folded last name and sign-up time are all equal and
 present.  Clusters are the connected components of these links.
 
 Links are never materialised as pairs (a popular key would square the row
-count).  Each record instead belongs to at most two key groups, and labels
-propagate through the groups: every round, each group takes the smallest
-label of its members and each record takes the smallest label of its groups.
-Both steps are grouped minima (partial aggregation absorbs a large group),
-and the loop stops when no label changes, after at most as many rounds as
-the longest chain of links.  Each round is checkpointed to cut lineage.
+count).  Every record is linked to the smallest id that carries the same key,
+and :func:`~ledgerlens.functions.components.connected_components` joins these
+stars until nothing changes.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..functions.components import connected_components
 
 
 def fold(c: Column) -> Column:
@@ -38,27 +35,13 @@ def identity_keys(c: DataFrame) -> DataFrame:
     return keys.filter(F.col("key").isNotNull()).distinct()
 
 
-def customer_identity_clusters(c: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def customer_identity_clusters(c: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id in its cluster) and cluster_size."""
-    spark = c.sparkSession
-    work_dir(spark)
-    keys = identity_keys(c).checkpoint(eager=True)
-    labels = c.select("customer_id", F.col("customer_id").alias("label")).distinct() \
-        .checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = (keys.join(labels, "customer_id").groupBy("key")
-                     .agg(F.min("label").alias("_g")))
-        offered = (keys.join(group_min, "key").groupBy("customer_id")
-                   .agg(F.min("_g").alias("_offer")))
-        updated = (labels.join(offered, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("_offer", "label"))
-                           .alias("label"),
-                           (F.col("_offer") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.select("customer_id", "label")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))
+    keys = identity_keys(c)
+    least = keys.groupBy("key").agg(F.min("customer_id").alias("least"))
+    found = connected_components(keys.join(least, "key"), "customer_id", "least")
+    labels = (c.select("customer_id").distinct()
+              .join(found.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+              .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

@@ -52,7 +52,7 @@ def generate_customers(spark: SparkSession, city_pool: DataFrame, n: int = 200,
     """``n`` customers with pooled names, emails, pooled cities and sign-up times."""
     pool = city_pool.select("city", "region").dropDuplicates(["city"])
     k = pool.count()  # the city lookup is a fixed, small table
-    numbered, _ = global_position(pool, [("city", True)], total=k)
+    numbered, _ = global_position(pool, [("city", True)])
     key = F.col("id")
     first = pick(FIRST_NAMES, uniform(seed, "first_name", key))
     last = pick(LAST_NAMES, uniform(seed, "last_name", key))

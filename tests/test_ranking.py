@@ -16,18 +16,18 @@ def _frame(spark, n, seed):
 
 
 @pytest.mark.parametrize("n", [1, 3, 7, 500, 1498])
-@pytest.mark.parametrize("rows_per_bucket", [1, 50, 10_000])
-def test_ntile_matches_native(spark, n, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 1, 7])
+def test_ntile_matches_native(spark, n, partitions):
     df = _frame(spark, n, n)
     order = [("v", False), ("id", True)]
-    ours = ntile(df, order, 5, "tile", rows_per_bucket=rows_per_bucket)
+    ours = ntile(df, order, 5, "tile", partitions=partitions)
     native = df.withColumn("tile", F.ntile(5).over(Window.orderBy(F.desc("v"), "id")))
     assert sorted(ours.select("id", "tile").collect()) == sorted(native.select("id", "tile").collect())
 
 
 def test_positions_are_a_permutation(spark):
     df = _frame(spark, 777, 3)
-    pos, n = global_position(df, [("v", True), ("id", False)], rows_per_bucket=40)
+    pos, n = global_position(df, [("v", True), ("id", False)], partitions=4)
     got = [r["_pos"] for r in pos.orderBy(F.asc("v"), F.desc("id")).collect()]
     assert n == 777 and got == list(range(777))
 
@@ -40,10 +40,10 @@ def test_seven_equal_rows_and_three_rows(spark):
     assert [r["t"] for r in ntile(three, [("id", True)], 5, "t").orderBy("id").collect()] == [1, 2, 3]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [2, 1000])
-def test_dense_rank_matches_native(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 5])
+def test_dense_rank_matches_native(spark, partitions):
     df = _frame(spark, 300, 9).withColumn("g", (F.col("id") % 3).cast("string"))
-    ours = dense_rank_within(df, "g", "w", "r", ascending=False, rows_per_bucket=rows_per_bucket)
+    ours = dense_rank_within(df, "g", "w", "r", ascending=False, partitions=partitions)
     native = df.withColumn("r", F.dense_rank().over(
         Window.partitionBy("g").orderBy(F.desc_nulls_last("w"))))
     assert sorted(ours.select("id", "r").collect()) == sorted(native.select("id", "r").collect())
