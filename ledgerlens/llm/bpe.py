@@ -21,6 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from ledgerlens.llm.batches import send_texts_in_small_batches
 from ledgerlens.llm.tokenizers import byte_symbols, tokenizer_json
 
 #: White space as the tokenizer's patterns take it.
@@ -181,6 +182,7 @@ def encode(spark: SparkSession, text: Column, tokenizer: str | None = None) -> C
     Any length of text is encoded whole.  ``tokenizer`` is the content of a
     tokenizer file; without it, ``word_bpe_49k.json`` is read.
     """
+    send_texts_in_small_batches(spark)
     content = spark.sparkContext.broadcast(tokenizer or tokenizer_json("word_bpe_49k.json"))
 
     @arrow_udf("array<int>")

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from ledgerlens.llm.batches import send_texts_in_small_batches
+
 #: Trigrams are hashed to this many buckets.
 BUCKETS = 1 << 15
 #: Labelled texts per language that a model is fitted on, about.
@@ -101,6 +103,7 @@ def fit_languages(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> LanguageMo
     all if there are fewer.  What reaches the driver is one count per
     language and trigram bucket.
     """
+    send_texts_in_small_batches(labelled.sparkSession)
     known = labelled.select("lang", "text").where("lang is not null and text is not null")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     chosen = (known.join(F.broadcast(sizes), "lang")  # one row per language

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from ledgerlens.llm.batches import send_texts_in_small_batches
 from ledgerlens.llm.tokenizers import byte_encoding, tokenizer_json
 from ledgerlens.session import work_dir
 
@@ -42,6 +43,7 @@ def cut_documents(docs: DataFrame, capacity: int = 2048, text: str = "text",
     first piece that takes the remainder.  Columns of ``docs`` with the names
     of the new ones are replaced.
     """
+    send_texts_in_small_batches(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(
         tokenizer or tokenizer_json("byte_bpe_50k.json"))
 

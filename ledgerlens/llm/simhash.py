@@ -25,6 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
 
 from ledgerlens.functions.components import connected_components
+from ledgerlens.llm.batches import send_texts_in_small_batches
 from ledgerlens.session import work_dir
 
 #: Largest number of differing bits that the segment keys are complete for.
@@ -139,6 +140,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS)
     ``row_key`` is a hash of id and text.
     """
     work_dir(docs.sparkSession)
+    send_texts_in_small_batches(docs.sparkSession)
     hashed = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp"),
                          F.xxhash64("doc_id", "text").alias("row_key")).checkpoint()
     classes = hashed.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()

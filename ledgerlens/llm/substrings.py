@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
 
+from ledgerlens.llm.batches import send_texts_in_small_batches
 from ledgerlens.session import work_dir
 
 #: Words of a seed.
@@ -157,6 +158,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     one comes first, and fully equal rows are judged alike.
     """
     spark = docs.sparkSession
+    send_texts_in_small_batches(spark)
     folder = f"{work_dir(spark)}/factors-{uuid4().hex}"
     tag = (F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
            .bitwiseAND(0x7FFFFFFF))
