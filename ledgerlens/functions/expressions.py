@@ -10,6 +10,7 @@ that double arithmetic produces.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,11 +57,15 @@ def days_since(ts: str | Column, as_of) -> Column:
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """``numerator / denominator`` rounded half away from zero to 2 places.
 
-    Integer operands are widened to decimal first, so the division is exact to
-    well past the rounding digit.  A zero or NULL divisor gives NULL.
+    The whole hundredths and the remainder are exact, so the result is rounded
+    only once.  A zero or NULL divisor gives NULL.
     """
     n, d = col(numerator), col(denominator)
-    return F.round(F.try_divide(n, d), 2).cast(RATIO)
+    hundredths, size = F.abs(n) * F.lit(100).cast(T.DecimalType(3, 0)), F.abs(d)
+    rest = F.try_mod(hundredths, size)
+    whole = F.round(F.try_divide(hundredths - rest, size), 0) + F.when(rest * 2 >= size, 1).otherwise(0)
+    sign = F.when((n < 0) != (d < 0), -1).otherwise(1)
+    return (sign * whole.cast(T.DecimalType(35, 0)) * F.lit(Decimal("0.01"))).cast(RATIO)
 
 
 def pct(numerator: str | Column, denominator: str | Column) -> Column:

@@ -26,11 +26,15 @@ DORMANT = "Dormant"
 
 
 def unique_by(df: DataFrame, key: str | list[str], columns: list[str] | None = None) -> DataFrame:
-    """One row per ``key`` out of exact copies, keeping ``columns`` only."""
+    """One row per ``key`` out of exact copies, keeping ``columns`` only.
+
+    Copies agree in every column, so distinct rows are distinct keys; unlike
+    ``dropDuplicates`` on the key, that needs no sort for text columns.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     if columns is not None:
-        df = df.select(*dict.fromkeys(keys + list(columns)))
-    return df.dropDuplicates(keys)
+        return df.select(*dict.fromkeys(keys + list(columns))).distinct()
+    return df.distinct()
 
 
 def transactions_where(t: DataFrame, condition: Column | None, columns: list[str]) -> DataFrame:

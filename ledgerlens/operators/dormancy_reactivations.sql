@@ -22,10 +22,14 @@ h AS (
   SELECT account_id,
        CAST(row_number() OVER (PARTITION BY account_id ORDER BY rk, changed_at, change_id) AS INTEGER) AS version,
        account_status, balance, changed_at AS valid_from, valid_to
-FROM v WHERE opens)
-SELECT cur.account_id, cur.valid_from AS reactivated_at, prev.valid_from AS dormant_since,
-       CAST(date_diff('day', CAST(prev.valid_from AS DATE), CAST(cur.valid_from AS DATE)) AS INTEGER)
+FROM v WHERE opens),
+runs AS (
+  SELECT *, account_status IS NOT DISTINCT FROM 'Dormant' AS dormant,
+         coalesce(lag(account_status) OVER w = 'Dormant' AND lag(valid_to) OVER w = valid_from, false) AS after_dormant
+  FROM h WINDOW w AS (PARTITION BY account_id ORDER BY version)),
+firsts AS (SELECT account_id, version, valid_from FROM runs WHERE dormant AND NOT after_dormant),
+woke AS (SELECT * FROM runs WHERE after_dormant AND account_status = 'Active')
+SELECT woke.account_id, woke.valid_from AS reactivated_at, firsts.valid_from AS dormant_since,
+       CAST(date_diff('day', CAST(firsts.valid_from AS DATE), CAST(woke.valid_from AS DATE)) AS INTEGER)
          AS days_dormant
-FROM h cur JOIN h prev ON cur.account_id = prev.account_id AND cur.version = prev.version + 1
-WHERE prev.account_status = 'Dormant' AND cur.account_status = 'Active'
-  AND prev.valid_to = cur.valid_from
+FROM woke ASOF JOIN firsts ON woke.account_id = firsts.account_id AND woke.version > firsts.version

@@ -71,7 +71,6 @@ def rfm_scored(c: DataFrame, a: DataFrame, t: DataFrame, as_of=DEFAULT_AS_OF,
                .withColumn("recency_days",
                            F.coalesce("recency_days", F.lit(NO_DEBIT_RECENCY)).cast("int"))
                .checkpoint(eager=True))
-    ranking.setdefault("total", metrics.count())
     scored = ntile(metrics, [("recency_days", False), ("frequency", True), ("customer_id", True)],
                    5, "r_score", **ranking)
     scored = ntile(scored, [("frequency", True), ("customer_id", True)], 5, "f_score", **ranking)

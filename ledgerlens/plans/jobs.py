@@ -168,7 +168,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_constraints(*load_bank(spark, root))
+    return store.quarantine_breaches(spark, *load_bank(spark, root),
+                                     store.fresh_root(spark, "validate_constraints"))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -219,9 +220,10 @@ def type_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_csv_exports(spark: SparkSession, root: str) -> DataFrame:
+    c, a, t = load_bank(spark, root)
     return store.ingest_exports(spark, _table(spark, root, "export_lines"),
-                                _table(spark, root, "city_pool"), *load_bank(spark, root)[:2],
-                                store.fresh_root(spark, "ingest_csv_exports"))
+                                _table(spark, root, "city_pool"), c, a,
+                                store.fresh_root(spark, "ingest_csv_exports"), transactions=t)
 
 
 def upsert_account_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -55,19 +55,17 @@ def executive_reports(c: DataFrame, a: DataFrame, t: DataFrame):
 
 
 def stage_inputs(spark: SparkSession, c: DataFrame, a: DataFrame, t: DataFrame, root: str):
-    """Write one deduplicated copy of the inputs, bucketed by key, and read it back.
+    """Write one deduplicated copy of the inputs and read it back.
 
     Every report of a run counts a stored copy once and deduplicates on the
-    key; over these bucketed tables that deduplication plans no shuffle, so a
+    key; over these tables the reports read no replays and fewer columns, so a
     run shuffles the ledger once here instead of once per report.
     """
     store = TableStore(spark, root, "run_inputs")
-    store.write("customers", tables.conform(c, tables.CUSTOMERS), bucket_by="customer_id")
-    store.write("accounts", tables.conform(a, tables.ACCOUNTS).dropDuplicates(["account_id"]),
-                bucket_by="account_id")
+    store.write("customers", tables.conform(c, tables.CUSTOMERS))
+    store.write("accounts", tables.conform(a, tables.ACCOUNTS).dropDuplicates(["account_id"]))
     store.write("transactions",
-                tables.conform(t, tables.TRANSACTIONS).dropDuplicates(["transaction_id"]),
-                bucket_by="transaction_id")
+                tables.conform(t, tables.TRANSACTIONS).dropDuplicates(["transaction_id"]))
     return (tables.conform(store.read("customers"), tables.CUSTOMERS),
             tables.conform(store.read("accounts"), tables.ACCOUNTS),
             tables.conform(store.read("transactions"), tables.TRANSACTIONS))
@@ -77,7 +75,7 @@ def core_analysis_run(spark, c, a, t, root, as_of=reports.DEFAULT_AS_OF,
                       staged: bool = False) -> DataFrame:
     """Store the thirteen core reports; one row per report with rows written.
 
-    ``staged`` says the inputs are already deduplicated, key-bucketed tables.
+    ``staged`` says the inputs are already deduplicated tables.
     """
     if not staged:
         c, a, t = stage_inputs(spark, c, a, t, root)
@@ -111,7 +109,8 @@ def nightly_bank_refresh(spark: SparkSession, inputs: dict[str, DataFrame], root
 
     def ingest_stage():
         result = ingest.ingest_exports(inputs["export_lines"], inputs["city_pool"],
-                                       inputs["customers"], inputs["accounts"])
+                                       inputs["customers"], inputs["accounts"],
+                                       inputs["transactions"])
         outcomes = result.outcomes.checkpoint(eager=True)
         bank.write("export_outcomes", outcomes)
         bank.write("customers", tables.conform(inputs["customers"], tables.CUSTOMERS)
@@ -151,7 +150,7 @@ def nightly_bank_refresh(spark: SparkSession, inputs: dict[str, DataFrame], root
         clean = TableStore(spark, root, "nightly_clean")
         return bank.read("customers_open"), clean.read("accounts"), clean.read("transactions")
 
-    # The cleaned tables are deduplicated and bucketed by key already.
+    # The cleaned tables are deduplicated already.
     def core_stage():
         return core_analysis_run(spark, *cleaned(), root, as_of, staged=True)
 

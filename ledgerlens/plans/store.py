@@ -12,10 +12,12 @@ jobs record finished steps in a small commit log and resume after the last.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.expressions import month_of
 from ..operators import quality, upkeep
@@ -37,76 +39,65 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{self.namespace}/{name}"
 
+    def _file(self, *parts: str):
+        """Hadoop file system and path below the namespace."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path("/".join(
+            [self.root, self.namespace, *parts]))
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        """Whether a write of the table was finished; a half-written folder doesn't count."""
+        fs, path = self._file(name, "_SUCCESS")
+        return fs.exists(path)
 
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
 
-    def _catalog_info(self, name: str) -> dict | None:
-        """Catalog metadata of ``name`` if it is registered for this store's path."""
-        if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
-            return None
-        info = {r[0]: r[1] for r in
-                self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()}
-        location = (info.get("Location") or "").replace("file:", "").rstrip("/")
-        if location != self.path(name).replace("file:", "").rstrip("/"):
-            # Registered for another warehouse root: forget the entry (an
-            # external table, so its files stay where they are).
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            return None
-        return info
-
-    def _bucketed(self, name: str) -> bool:
-        info = self._catalog_info(name)
-        return info is not None and "Num Buckets" in info
-
-    def write(self, name: str, df: DataFrame, mode: str = "overwrite",
-              bucket_by: str | None = None) -> None:
-        """Write a table; ``bucket_by`` stores it hash-bucketed on that key.
-
-        A bucketed table is read back with its bucketing, so grouping or
-        deduplicating on the key (and joining on it) needs no shuffle.
-        Bucket count is the session's shuffle partition count.
+    def _store_schema(self, name: str, schema: StructType) -> None:
+        """Keep the schema beside the table: a partitioned table without rows has no file."""
+        fs, path = self._file("_schemas", f"{name}.json")
+        out = fs.create(path, True)
+        out.write(bytearray(schema.json(), "utf-8"))
+        out.close()
+
+    def _schema(self, name: str) -> StructType:
+        fs, path = self._file("_schemas", f"{name}.json")
+        stream = fs.open(path)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return StructType.fromJson(json.loads(text))
+
+    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
+        """Write a table; ledgers are partitioned by month.
+
+        Rows are gathered by month first, so a month is one file, or several
+        where the session's advisory partition size asks for them.
         """
         parts = PARTITIONS.get(name, [])
-        if parts and "month" in parts and "month" not in df.columns:
-            df = df.withColumn("month", month_of("transaction_date"))
-        if bucket_by and (self._bucketed(name) or not self.exists(name)):
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            writer = (df.write.mode(mode).option("path", self.path(name))
-                      .bucketBy(buckets, bucket_by).sortBy(bucket_by))
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.saveAsTable(self.qualified(name))
-            return
-        writer = df.write.mode(mode)
         if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
-        self._register(name)
-
-    def _register(self, name: str) -> None:
-        qualified = f"`{self.namespace}`.`{name}`"
-        self._catalog_info(name)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet "
+            if "month" not in df.columns:
+                df = df.withColumn("month", month_of("transaction_date"))
+            df = df.hint("rebalance", *parts)
+        self._store_schema(name, df.schema)
+        df.write.mode(mode).partitionBy(*parts).option(
+            "partitionOverwriteMode", "static").parquet(self.path(name))
+        self._register(name, df.schema, parts)
+
+    def _register(self, name: str, schema: StructType, parts: list[str]) -> None:
+        """Name the folder in the catalog, in place of an entry of another root."""
+        table = self.qualified(name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        by = f"PARTITIONED BY ({', '.join(parts)})" if parts else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # external: its files stay
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {by} "
                        f"LOCATION '{self.path(name)}'")
-        if name in PARTITIONS:
-            self.spark.sql(f"MSCK REPAIR TABLE {qualified}")
-        self.spark.sql(f"REFRESH TABLE {qualified}")
+        if parts:
+            self.spark.sql(f"MSCK REPAIR TABLE {table}")
 
     def read(self, name: str) -> DataFrame:
-        if self._bucketed(name):
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-            df = self.spark.table(self.qualified(name))
-        else:
-            df = self.spark.read.parquet(self.path(name))
-        if name in PARTITIONS:
-            df = df.drop(*PARTITIONS[name])
-        return df
+        df = self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+        return df.drop(*PARTITIONS.get(name, []), "run")
 
     def count(self, name: str) -> int:
         return self.read(name).count()
@@ -118,14 +109,18 @@ class TableStore:
         partitions it replaces.
         """
         df = df.checkpoint(eager=True)
+        self._store_schema(name, df.schema)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.path(name)))
+        fs, path = self._file(name, "_SUCCESS")  # Spark leaves it out in this mode
+        fs.create(path, True).close()
 
     def read_partitions(self, name: str, partition_col: str, values: list) -> DataFrame | None:
         """Rows of the given partitions, or None if the table does not exist yet."""
         if not self.exists(name):
             return None
-        return self.spark.read.parquet(self.path(name)).filter(F.col(partition_col).isin(values))
+        stored = self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+        return stored.filter(F.col(partition_col).isin(values))
 
 
 def _counts(spark: SparkSession, pairs: list[tuple[str, int]], label: str = "table_name"):
@@ -140,7 +135,7 @@ def store_bank_tables(spark: SparkSession, c: DataFrame, a: DataFrame, t: DataFr
     store = TableStore(spark, root, namespace)
     for name, df, schema in (("customers", c, tables.CUSTOMERS), ("accounts", a, tables.ACCOUNTS),
                              ("transactions", t, tables.TRANSACTIONS)):
-        store.write(name, tables.conform(df, schema), mode, bucket_by=schema.fieldNames()[0])
+        store.write(name, tables.conform(df, schema), mode, )
     # Read back from storage: the row counts are those of the stored tables.
     return _counts(spark, [(n, store.count(n)) for n in ("customers", "accounts", "transactions")])
 
@@ -149,8 +144,8 @@ def write_clean_tables(spark: SparkSession, a: DataFrame, t: DataFrame, root: st
                        namespace: str = "clean") -> TableStore:
     """Write cleaned accounts and transactions (overwrite, so reruns are identical)."""
     store = TableStore(spark, root, namespace)
-    store.write("accounts", quality.cleaned_accounts(a), bucket_by="account_id")
-    store.write("transactions", quality.cleaned_transactions(t), bucket_by="transaction_id")
+    store.write("accounts", quality.cleaned_accounts(a))
+    store.write("transactions", quality.cleaned_transactions(t))
     return store
 
 
@@ -254,28 +249,30 @@ def incremental_transaction_load(spark: SparkSession, source: DataFrame, root: s
 
     Batches cut the arrival order (transaction ids rise with arrival) into
     id ranges at approximate quantiles.  Each batch drops ids it repeats and
-    ids already in the ledger (an anti-join on the id, so a batch that was
-    written but not yet logged adds nothing when rerun), appends the rest to
-    the month-partitioned ledger and logs the batch, named by its id range, as
-    committed; a restart skips logged batches.  The anti-join alone keeps the
-    ledger exact, the log only saves repeated work.
+    ids already in the ledger, which alone keeps the ledger exact, and is then
+    logged with its range, row count and id checksum.  A restart skips a
+    logged batch only if all of these are unchanged, so rows that arrive
+    later are always found.
     """
     store = TableStore(spark, root, namespace)
     rows = tables.conform(source, tables.TRANSACTIONS)
-    cuts = rows.approxQuantile("transaction_id", [i / batches for i in range(1, batches)], 0.001)
-    bounds = [None] + sorted(set(cuts)) + [None]
+    cuts = sorted(set(rows.approxQuantile(
+        "transaction_id", [i / batches for i in range(1, batches)], 0.001)))
+    number = F.lit(0)
+    for cut in cuts:
+        number = number + F.coalesce(F.col("transaction_id") > cut, F.lit(False)).cast("int")
+    contents = {r["batch"]: f"{r['n']}-{r['ids']}" for r in rows.groupBy(number.alias("batch")).agg(
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64("transaction_id").cast("decimal(20,0)")).alias("ids")).collect()}
     done = _commit_log(store, "ledger_commits")
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        step = f"ids-{lo}-{hi}"
+    for batch_no, content in sorted(contents.items()):
+        lo, hi = [None, *cuts][batch_no], [*cuts, None][batch_no]
+        step = f"ids-{lo}-{hi}-{content}"
         if step in done:
             continue
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("transaction_id") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("transaction_id") <= F.lit(hi))
-        batch = rows.filter(cond).dropDuplicates(["transaction_id"])
+        above = F.lit(True) if lo is None else F.col("transaction_id") > lo
+        within = above if hi is None else above & (F.col("transaction_id") <= hi)
+        batch = rows.filter(within).dropDuplicates(["transaction_id"])
         if store.exists("ledger"):
             batch = batch.join(store.read("ledger").select("transaction_id"), "transaction_id",
                                "left_anti")
@@ -317,28 +314,37 @@ def fresh_root(spark: SparkSession, label: str) -> str:
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, city_pool: DataFrame,
                    customers: DataFrame, accounts: DataFrame, root: str,
-                   namespace: str = "bank") -> DataFrame:
+                   namespace: str = "bank", transactions: DataFrame | None = None) -> DataFrame:
     """Ingest export lines: append loaded rows, write quarantined lines, return outcomes.
 
-    Files already ingested (listed in the ingest log) are skipped, so a
-    restart neither repeats nor skips a file.
+    Files already ingested (listed in the ingest log) are skipped.  Each run
+    writes to partitions of its own, which a rerun after a stop replaces, and
+    commits all of its files in one write at the end.  Ids that earlier runs
+    loaded count as stored, like those of ``customers``, ``accounts`` and
+    ``transactions``.
     """
     from ..operators import ingest
     store = TableStore(spark, root, namespace)
-    done = _commit_log(store, "ingest_commits")
-    if done:
-        lines = lines.filter(~F.col("export_file").isin(sorted(done)))
-    result = ingest.ingest_exports(lines, city_pool, customers, accounts)
+    run = 0
+    known = {"customers": customers, "accounts": accounts, "transactions": transactions}
+    if store.exists("ingest_commits"):
+        committed = store.read("ingest_commits")
+        run = committed.agg(F.max("ingest_run")).first()[0] + 1
+        lines = lines.join(committed.select("export_file"), "export_file", "left_anti")
+        for name, given in known.items():
+            earlier = store.read_partitions(f"loaded_{name}", "run", list(range(run)))
+            earlier = earlier.select(*[c for c in earlier.columns if c != "run"])
+            known[name] = earlier if given is None else given.unionByName(
+                earlier, allowMissingColumns=True)
+    result = ingest.ingest_exports(lines, city_pool, *known.values())
     outcomes = result.outcomes.checkpoint(eager=True)
-    store.write("export_outcomes", outcomes, mode="append")
-    store.write("quarantine_lines", outcomes.filter(F.col("outcome") == "quarantined"),
-                mode="append")
-    store.write("customers", result.customers, mode="append")
-    store.write("accounts", result.accounts, mode="append")
-    store.write("transactions", result.transactions, mode="append")
-    files = [r[0] for r in lines.select("export_file").distinct().collect()]  # file names only
-    for f in files:
-        _commit(store, "ingest_commits", f)
+    for name, df in (("export_outcomes", outcomes),
+                     ("quarantine_lines", outcomes.filter(F.col("outcome") == "quarantined")),
+                     ("loaded_customers", result.customers), ("loaded_accounts", result.accounts),
+                     ("loaded_transactions", result.transactions)):
+        store.replace_partitions(name, df.withColumn("run", F.lit(run)), "run")
+    files = outcomes.select("export_file").distinct()
+    store.write("ingest_commits", files.withColumn("ingest_run", F.lit(run)), mode="append")
     return store.read("export_outcomes")
 
 

@@ -5,7 +5,11 @@ All names, cities and amounts here are made up for the tests.
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from ledgerlens.functions.expressions import pct, ratio
 from ledgerlens.operators import kpis, reports, segmentation
+from ledgerlens.sources.exports import parse_id, parse_time
 
 from .fixtures import bank
 
@@ -159,3 +163,18 @@ def test_twenty_first_equal_customer_is_cut(spark):
     c, a, t = bank(spark, customers, accounts, txns)
     top = reports.top_credit_customers(c, a, t).collect()
     assert [r["customer_id"] for r in top] == list(range(1, 21)) and {r["rnk"] for r in top} == {1}
+
+
+def test_shares_are_rounded_once(spark):
+    row = spark.sql("select cast(123449996 as decimal(25,2)) n, cast(1000000000 as decimal(25,2)) d")
+    assert row.select(pct("n", "d")).first()[0] == Decimal("12.34")
+    odd = spark.sql("select cast(-5 as decimal(25,2)) n, cast(1000 as decimal(25,2)) d, "
+                    "cast(0 as decimal(25,2)) z")
+    assert odd.select(ratio("n", "d"), ratio("n", "z")).first()[:] == (Decimal("-0.01"), None)
+
+
+def test_export_fields_at_their_limits(spark):
+    rows = spark.createDataFrame([("9223372036854775807", "2026-01-01 10:00:59"),
+                                  ("9223372036854775808", "2026-01-01 10:00:60")], "i string, t string")
+    got = rows.select(parse_id(F.col("i")), parse_time(F.col("t")).isNotNull()).collect()
+    assert [tuple(r) for r in got] == [(9223372036854775807, True), (None, False)]

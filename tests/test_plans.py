@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import quality
@@ -107,9 +109,68 @@ def test_stores_under_different_roots_keep_their_own_tables(spark, scratch):
     a = load_bank(spark, scale_dir("sf0.001")).accounts
     first = store.TableStore(spark, os.path.join(scratch, "one"), "bank")
     second = store.TableStore(spark, os.path.join(scratch, "two"), "bank")
-    first.write("accounts", a, bucket_by="account_id")
-    second.write("accounts", a.limit(5), bucket_by="account_id")
+    first.write("accounts", a)
+    second.write("accounts", a.limit(5))
     assert first.read("accounts").count() == a.count()
     assert second.read("accounts").count() == 5
-    first.write("accounts", a.limit(7), bucket_by="account_id")
+    first.write("accounts", a.limit(7))
     assert first.read("accounts").count() == 7 and second.read("accounts").count() == 5
+
+
+def test_incremental_load_finds_rows_that_arrive_later(spark, scratch):
+    t = load_bank(spark, scale_dir("odd")).transactions
+    store.incremental_transaction_load(spark, t, scratch, namespace="later")
+    top = t.agg(F.max("transaction_id")).first()[0]
+    new = t.limit(20).withColumn("transaction_id", F.monotonically_increasing_id() % 20 + top + 1)
+    full = store.incremental_transaction_load(spark, t.unionByName(new), scratch, namespace="later")
+    assert full.count() == t.select("transaction_id").distinct().count() + 20
+
+
+def test_ledger_has_about_one_file_per_month(spark, scratch):
+    c, a, t = load_bank(spark, scale_dir("sf0.01"))
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        store.store_bank_tables(spark, c, a, t, scratch, namespace="layout")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    folder = store.TableStore(spark, scratch, "layout").path("transactions")
+    files = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    months = [d for d in os.listdir(folder) if d.startswith("month=")]
+    assert len(months) <= len(files) <= len(months) + 5
+
+
+def _exports(spark, root, name):
+    lines = read_table(spark, root, "export_lines")
+    return lines.filter(F.col("export_file").startswith(name))
+
+
+def test_customers_only_export_is_ingested(spark, scratch):
+    root = scale_dir("odd")
+    c, a, _ = load_bank(spark, root)
+    out = store.ingest_exports(spark, _exports(spark, root, "customers"),
+                               read_table(spark, root, "city_pool"), c, a, scratch, "only")
+    assert {r[0] for r in out.select("entity").distinct().collect()} == {"customers"}
+
+
+@pytest.mark.parametrize("stop_at", ["quarantine_lines", "loaded_accounts", "ingest_commits"])
+def test_ingest_stopped_between_writes_gives_the_same_tables(spark, scratch, monkeypatch, stop_at):
+    root = scale_dir("odd")
+    c, a, _ = load_bank(spark, root)
+    lines, pool = _exports(spark, root, ""), read_table(spark, root, "city_pool")
+    clean = store.ingest_exports(spark, lines, pool, c, a, scratch, "clean_run").collect()
+
+    class Stopped(Exception):
+        pass
+
+    for method in ("write", "replace_partitions"):
+        def stopping(self, name, *args, real=getattr(store.TableStore, method), **kw):
+            if name == stop_at:
+                raise Stopped
+            return real(self, name, *args, **kw)
+        monkeypatch.setattr(store.TableStore, method, stopping)
+    with pytest.raises(Stopped):
+        store.ingest_exports(spark, lines, pool, c, a, scratch, "stopped")
+    monkeypatch.undo()
+    for _ in range(2):  # the second time, all files are known already
+        again = store.ingest_exports(spark, lines, pool, c, a, scratch, "stopped").collect()
+        assert sorted(map(str, again)) == sorted(map(str, clean))
