@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (estimates, identity, ingest, kpis, models, quality, reports,
-                         segmentation)
+from ..operators import (estimates, identity, ingest, kpis, lifecycle, models, quality, reports,
+                         segmentation, upkeep)
 from ..sources import exports
 from ..sources.tables import load_bank, read_table
 from . import runs, store
@@ -398,14 +398,49 @@ def customer_monthly_flow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accounts_as_of(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators import upkeep
     history = upkeep.account_state_history(load_bank(spark, root).accounts,
                                            _table(spark, root, "account_updates"))
     return upkeep.accounts_as_of(history, "2026-07-01 00:00:00")
 
 
 def dormancy_reactivations(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators import upkeep
     history = upkeep.account_state_history(load_bank(spark, root).accounts,
                                            _table(spark, root, "account_updates"))
     return upkeep.dormancy_reactivations(history)
+
+
+def month_end_deposits(spark: SparkSession, root: str) -> DataFrame:
+    return upkeep.month_end_deposits(load_bank(spark, root).accounts,
+                                     _table(spark, root, "account_updates"))
+
+
+def dormant_balance_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return upkeep.dormant_balance_at_risk(bank.customers, bank.accounts,
+                                          _table(spark, root, "account_updates"))
+
+
+def constrained_bank_load(spark: SparkSession, root: str) -> DataFrame:
+    return store.constrained_bank_load(spark, *load_bank(spark, root),
+                                       store.fresh_root(spark, "constrained_bank_load"))
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return store.merge_duplicate_customers(spark, bank.customers, bank.accounts,
+                                           store.fresh_root(spark, "merge_duplicate_customers"))
+
+
+# --- customer lifecycles -------------------------------------------------------------------
+
+def payroll_continuity(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return lifecycle.payroll_continuity(bank.accounts, bank.transactions)
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.signup_cohort_retention(*load_bank(spark, root))
+
+
+def rfm_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.rfm_segment_migration(*load_bank(spark, root))

@@ -14,13 +14,16 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.expressions import month_of
-from ..operators import quality, upkeep
+from ..functions.expressions import money_sum, month_of, zero_if_null
+from ..functions.rollups import ACTIVE
+from ..operators import identity, quality, upkeep
+from ..session import work_dir
 from ..sources import tables
 
 PARTITIONS = {"transactions": ["month"], "ledger": ["month"]}
@@ -188,6 +191,68 @@ def quarantine_breaches(spark: SparkSession, c: DataFrame, a: DataFrame, t: Data
     return stored
 
 
+def constrained_bank_load(spark: SparkSession, c: DataFrame, a: DataFrame, t: DataFrame,
+                          root: str, namespace: str = "checked") -> DataFrame:
+    """Load only rows that keep the schema's constraints; return the others with a reason.
+
+    Children of a quarantined row are quarantined too.  ``quarantine`` keeps
+    each such row as JSON.  Every table is overwritten, so a rerun after a stop
+    gives the same tables.
+    """
+    store = TableStore(spark, root, namespace)
+    work_dir(spark)
+    customers = quality.customers_with_reason(tables.conform(c, tables.CUSTOMERS)).checkpoint()
+    accounts = quality.accounts_with_reason(
+        tables.conform(a, tables.ACCOUNTS), customers).checkpoint()
+    transactions = quality.transactions_with_reason(
+        tables.conform(t, tables.TRANSACTIONS), accounts).checkpoint()
+    refused = []
+    for name, rows, key in (("customers", customers, "customer_id"),
+                            ("accounts", accounts, "account_id"),
+                            ("transactions", transactions, "transaction_id")):
+        store.write(name, rows.filter("reason IS NULL").drop("reason"))
+        values = F.to_json(F.struct(*[x for x in rows.columns if x != "reason"]))
+        refused.append(rows.filter("reason IS NOT NULL").select(
+            F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "reason",
+            values.alias("row")))
+    store.write("quarantine", reduce(DataFrame.unionByName, refused))
+    return store.read("quarantine").select("table_name", "row_key", "reason")
+
+
+def merge_duplicate_customers(spark: SparkSession, c: DataFrame, a: DataFrame, root: str,
+                              namespace: str = "merged") -> DataFrame:
+    """Keep one customer record per person and pass all accounts to it.
+
+    Writes ``customers`` (survivors, the smallest id of each identity cluster),
+    ``accounts`` with their new owners and ``customer_map`` from dropped to
+    surviving ids; returns the holdings of each survivor as stored.
+    """
+    store = TableStore(spark, root, namespace)
+    work_dir(spark)
+    clusters = identity.customer_identity_clusters(c).checkpoint()
+    dropped = clusters.filter("customer_id <> cluster_id").select(
+        "customer_id", F.col("cluster_id").alias("survivor_id"))
+    store.write("customer_map", dropped)
+    moved = store.read("customer_map")
+    store.write("customers", tables.conform(c, tables.CUSTOMERS).distinct()
+                .join(moved, "customer_id", "left_anti"))
+    owned = tables.conform(a, tables.ACCOUNTS).distinct().join(moved, "customer_id", "left")
+    store.write("accounts", tables.conform(
+        owned.withColumn("customer_id", F.coalesce("survivor_id", "customer_id")), tables.ACCOUNTS))
+    active = F.col("account_status") == ACTIVE
+    holdings = store.read("accounts").groupBy("customer_id").agg(
+        F.count("*").alias("total_accounts"), F.count_if(active).alias("active_accounts"),
+        money_sum("balance", active).alias("active_balance"))
+    sizes = clusters.filter("customer_id = cluster_id").select(
+        "customer_id", F.col("cluster_size").alias("merged_customers"))
+    return (store.read("customers").select("customer_id").join(sizes, "customer_id")
+            .join(holdings, "customer_id", "left")
+            .select("customer_id", "merged_customers",
+                    *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n)
+                      for n in ("total_accounts", "active_accounts")],
+                    zero_if_null("active_balance").alias("active_balance")))
+
+
 def upsert_accounts(spark: SparkSession, accounts: DataFrame, updates: DataFrame, root: str,
                     namespace: str = "bank") -> DataFrame:
     """Merge a change batch into the stored account snapshot.
@@ -307,7 +372,6 @@ def run_stages(spark: SparkSession, root: str, stages: list[tuple[str, callable]
 
 def fresh_root(spark: SparkSession, label: str) -> str:
     """A new folder for one job run under the session's shared work folder."""
-    from ..session import work_dir
     import uuid
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
