@@ -125,6 +125,32 @@ class TableStore:
         stored = self.spark.read.schema(self._schema(name)).parquet(self.path(name))
         return stored.filter(F.col(partition_col).isin(values))
 
+    def _versions(self, name: str) -> list[tuple[int, str]]:
+        """Finished copies of a two-copy table with their version numbers, newest first."""
+        found = []
+        for copy in (f"{name}_even", f"{name}_odd"):
+            if self.exists(copy):
+                row = self.read(copy).select("_version").first()
+                found.append((row[0] if row else 0, copy))
+        return sorted(found, reverse=True)
+
+    def write_next(self, name: str, df: DataFrame) -> None:
+        """Write the next version of a table beside the current one.
+
+        Two copies take turns, so ``df`` may read the current version, and a
+        stop half-way leaves that version in force.
+        """
+        versions = self._versions(name)
+        version = versions[0][0] + 1 if versions else 0
+        current = versions[0][1] if versions else ""
+        copy = f"{name}_even" if current != f"{name}_even" else f"{name}_odd"
+        self.write(copy, df.withColumn("_version", F.lit(version)))
+
+    def read_current(self, name: str) -> DataFrame | None:
+        """The last finished version of a table written by :meth:`write_next`, if any."""
+        versions = self._versions(name)
+        return self.read(versions[0][1]).drop("_version") if versions else None
+
 
 def _counts(spark: SparkSession, pairs: list[tuple[str, int]], label: str = "table_name"):
     return spark.createDataFrame(pairs, f"{label} string, total_rows bigint")
@@ -267,22 +293,50 @@ def upsert_accounts(spark: SparkSession, accounts: DataFrame, updates: DataFrame
     if not store.exists("accounts_base"):
         store.write("accounts_base", tables.conform(accounts, tables.ACCOUNTS))
     state = upkeep.change_state(updates)
-    if store.exists("account_change_state"):
-        state = upkeep.merge_change_state(store.read("account_change_state"), state)
-    state = state.checkpoint(eager=True)
-    store.write("account_change_state", state)
+    stored = store.read_current("account_change_state")
+    if stored is not None:
+        state = upkeep.merge_change_state(stored, state)
+    store.write_next("account_change_state", state)
     snapshot = upkeep.snapshot_from_state(store.read("accounts_base"),
-                                          store.read("account_change_state"))
-    store.write("accounts", snapshot.checkpoint(eager=True))
+                                          store.read_current("account_change_state"))
+    store.write("accounts", snapshot)
     return store.read("accounts")
 
 
 def write_account_history(spark: SparkSession, accounts: DataFrame, updates: DataFrame,
                           root: str, namespace: str = "bank") -> DataFrame:
-    """Rebuild the account history table from the snapshot and all changes."""
+    """Bring the stored account history up to date with ``updates``.
+
+    Changes already applied are kept in a log and skipped.  Only accounts with
+    new changes, late ones included, get their history rebuilt, from the
+    starting snapshot and all of their changes.  The log is extended last, so
+    a run that stopped before is repeated with the same result.
+    """
     store = TableStore(spark, root, namespace)
-    store.write("account_history", upkeep.account_state_history(accounts, updates))
-    return store.read("account_history")
+    if not store.exists("history_base"):
+        store.write("history_base", tables.conform(accounts, tables.ACCOUNTS))
+    changes = tables.conform(updates, tables.ACCOUNT_UPDATES)
+    history = store.read_current("account_history")
+    if store.exists("applied_changes"):
+        applied = store.read("applied_changes")
+        new = changes.join(applied.select("change_id"), "change_id", "left_anti")
+    else:
+        applied, new = changes.limit(0), changes
+    work_dir(spark)
+    new = new.dropDuplicates(["change_id"]).checkpoint()
+    base = store.read("history_base")
+    if history is None:
+        store.write_next("account_history",
+                         upkeep.account_state_history(base, applied.unionByName(new)))
+    elif not new.isEmpty():
+        touched = new.select("account_id").distinct()
+        rebuilt = upkeep.account_state_history(
+            base.join(touched, "account_id", "left_semi"),
+            applied.join(touched, "account_id", "left_semi").unionByName(new))
+        store.write_next("account_history", history.join(touched, "account_id", "left_anti")
+                         .unionByName(rebuilt))
+    store.write("applied_changes", new, mode="append")
+    return store.read_current("account_history")
 
 
 def cascade_delete_closures(spark: SparkSession, closures: DataFrame, c: DataFrame,
