@@ -6,16 +6,19 @@ and of its 23 neighbours, one or six in all; if two words differ in at most
 one bit, the codeword of either is among the near codewords of the other.
 
 A 64-bit fingerprint is cut into segments of 23, 23 and 18 bits.  When two
-fingerprints differ in at most three bits, two of the three segments differ in
-at most one bit each.  For each pair of segments one side of the join
-therefore gives near codewords of the first and the codeword of the second,
-the other side the reverse.  Pairs that meet are verified bit by bit.
+fingerprints differ in at most three bits, either every segment differs in at
+most one, or one segment is equal and another differs in at most one.  Keys
+are made for both cases: the codewords of all three segments, and one segment
+as it stands with the codeword of another.  They have 30 to 36 bits, so that
+few fingerprints meet by chance even among billions.  Pairs that meet are
+verified bit by bit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +63,16 @@ def codeword_index(words: np.ndarray) -> np.ndarray:
     return (words ^ golay_errors()[syndrome(words)]) >> 11
 
 
-def near_codewords(words: np.ndarray) -> list[np.ndarray]:
-    """For each word, the distinct codeword indices of it and its neighbours."""
-    flips = np.array([0, *(1 << i for i in range(23))])
-    return [np.unique(row) for row in codeword_index(words[:, None] ^ flips)]
+def near_codewords(words: np.ndarray, width: int = 23) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codeword indices of each word and its neighbours in the lower ``width`` bits.
+
+    Returns the words' places and the indices, in order of places.
+    """
+    flips = np.array([0, *(1 << i for i in range(width))])
+    near = np.sort(codeword_index(words[:, None] ^ flips), axis=1)
+    new = np.ones(near.shape, bool)
+    new[:, 1:] = near[:, 1:] != near[:, :-1]
+    return np.nonzero(new)[0], near[new]
 
 
 def fingerprint_of(text: bytes, shingle: int) -> int:
@@ -95,25 +104,41 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     return hashed(text.cast("binary"))
 
 
+def _keys(fps: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Side of the join, places of fingerprints and their keys, for each kind of key."""
+    parts = [(fps.view(np.uint64) >> np.uint64(o)).astype(np.int64) & ((1 << w) - 1)
+             for o, w in SEGMENTS]
+    own = [codeword_index(p) for p in parts]
+    near = [near_codewords(p, w) for p, (_, w) in zip(parts, SEGMENTS, strict=True)]
+    everyone = np.arange(len(fps))
+
+    # One segment equal, another within one bit.
+    for kind, (i, j) in enumerate(permutations(range(3), 2)):
+        at, code = near[j]
+        yield 0, at, kind << 36 | parts[i][at] << 12 | code
+        yield 1, everyone, kind << 36 | parts[i] << 12 | own[j]
+
+    # All three within one bit: one side varies the first two segments, the other the third.
+    (at, first), (others, second) = near[:2]
+    counts = np.bincount(others, minlength=len(fps))
+    times = counts[at]
+    rows = np.repeat(at, times)
+    turn = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
+    second = second[(np.cumsum(counts) - counts)[rows] + turn]
+    yield 0, rows, 6 << 36 | np.repeat(first, times) << 24 | second << 12 | own[2][rows]
+    at, third = near[2]
+    yield 1, at, 6 << 36 | own[0][at] << 24 | own[1][at] << 12 | third
+
+
 def _segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``fp, side, key`` for each distinct fingerprint."""
+    """Rows of ``fp, key, side`` for each distinct fingerprint."""
     for batch in batches:
-        for at in range(0, len(batch), 4096):
-            fps = batch["fp"][at:at + 4096].to_numpy()
-            parts = [(fps.view(np.uint64) >> np.uint64(o)).astype(np.int64) & ((1 << w) - 1)
-                     for o, w in SEGMENTS]
-            exact = [codeword_index(p) for p in parts]
-            near = [near_codewords(p) for p in parts]
-            for pair, (i, j) in enumerate(((0, 1), (0, 2), (1, 2))):
-                for side, (many, one, high) in enumerate(((i, j, True), (j, i, False))):
-                    counts = np.array([len(n) for n in near[many]])
-                    wide = np.concatenate(near[many]) if len(fps) else np.zeros(0, np.int64)
-                    single = np.repeat(exact[one], counts)
-                    first, second = (wide, single) if high else (single, wide)
-                    key = (pair << 24 | first << 12 | second).astype(np.int32)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(fps, counts)), pa.array(key),
-                         pa.array(np.full(len(key), side, np.int8))], names=["fp", "key", "side"])
+        for start in range(0, len(batch), 4096):
+            fps = batch["fp"][start:start + 4096].to_numpy()
+            for side, at, key in _keys(fps):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(fps[at]), pa.array(key), pa.array(np.full(len(key), side, np.int8))],
+                    names=["fp", "key", "side"])
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -123,7 +148,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
-    keys = fingerprints.select("fp").mapInArrow(_segment_keys, "fp bigint, key int, side tinyint")
+    keys = fingerprints.select("fp").mapInArrow(_segment_keys, "fp bigint, key bigint, side tinyint")
     left = keys.where("side = 0").select("key", F.col("fp").alias("a"))
     right = keys.where("side = 1").select("key", F.col("fp").alias("b"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
