@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerlens.llm.batches import send_texts_in_small_batches
-from ledgerlens.llm.tokenizers import byte_encoding, tokenizer_json
+from ledgerlens.llm.tokenizers import byte_ids, tokenizer_json
 from ledgerlens.session import work_dir
 
 PIECE_TYPE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
@@ -49,11 +49,9 @@ def cut_documents(docs: DataFrame, capacity: int = 2048, text: str = "text",
 
     @arrow_udf(PIECE_TYPE)
     def pieces(texts: pa.Array) -> pa.Array:
-        encoding = byte_encoding(content.value)
         ends, rows = [0], []
         for value in texts:
-            ids = np.append(encoding.encode_to_numpy(value.as_py() or "", allowed_special="all"),
-                            end_id).astype("<u4")
+            ids = np.append(byte_ids(content.value, value.as_py() or ""), end_id).astype("<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             rows += [(i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                      for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
@@ -196,14 +194,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     schema = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
               "sequence_id bigint, offset bigint, fill bigint")
     open_pieces = pieces.select(*columns).checkpoint()
-    closed: list[DataFrame] = []
+    count, closed = open_pieces.count(), []
     while True:
-        groups = -(-open_pieces.count() // GROUP_PIECES) or 1
+        groups = -(-count // GROUP_PIECES) or 1
         placed = (open_pieces.repartition(groups, F.xxhash64(*columns))
                   .mapInArrow(_pack_partition(capacity, len(closed)), schema).checkpoint())
-        if groups == 1:
-            break
         loose = F.col("fill") < capacity * 3 // 4
+        before, count = count, placed.where(loose).count()
+        # where most pieces stay loose, they are too long for each other in any group
+        if groups == 1 or count > before // 2:
+            break
         closed.append(placed.where(~loose))
         open_pieces = placed.where(loose).select(*columns)
     return reduce(DataFrame.unionAll, [*closed, placed]).drop("fill")

@@ -226,7 +226,8 @@ def drop_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and ``n_chars`` set anew.
 
     Texts without a repeated passage stay as they are, and rows whose words
-    all go are dropped.
+    all go are dropped.  Columns named like those that :func:`remove_repeats`
+    adds take its values.
     """
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
     cut = (remove_repeats(docs, window)

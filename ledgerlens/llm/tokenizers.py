@@ -6,7 +6,9 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: Pre-split of byte-level BPE vocabularies.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -42,3 +44,20 @@ def byte_encoding(content: str) -> tiktoken.Encoding:
              for token, rank in spec["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                              special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def _patient_encoder(content: str) -> Tokenizer:
+    """Slower encoder for the same file, which reads runs of blanks of any length."""
+    encoder = Tokenizer.from_str(content)
+    encoder.no_truncation()
+    encoder.no_padding()
+    return encoder
+
+
+def byte_ids(content: str, text: str) -> np.ndarray:
+    """Token ids of a whole text; strings of special tokens become those tokens."""
+    try:
+        return byte_encoding(content).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern matcher gives up on hundreds of thousands of blanks in a row
+        return np.array(_patient_encoder(content).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import (bpe, langid, license_scan, packing, preferences, simhash, spotsigs,
-                            substrings, topk, url_rules)
+                            substrings, tokenizers, topk, url_rules)
 
 from . import brute
 
@@ -79,6 +79,22 @@ def test_packing_places_every_piece_once(docs):
     assert len(sequences) <= -(-tokens // 256) + 1
 
 
+def test_packing_ends_when_no_two_pieces_fit_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 10)
+    pieces = spark.range(50).selectExpr("id as doc_id", "0 as piece", "0L as start", "60L as length",
+                                        "0L as ids_crc32")
+    placed = packing.pack_pieces(pieces, capacity=100)
+    assert placed.select("sequence_id").distinct().count() == placed.count() == 50
+
+
+def test_very_long_runs_of_blanks_are_tokenized():
+    content = tokenizers.tokenizer_json("byte_bpe_50k.json")
+    library = Tokenizer.from_str(content)
+    for text in ("a " + "\n" * 700_000 + "b", "a  \n b <|endoftext|>"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert tokenizers.byte_ids(content, text).tolist() == ids
+
+
 def test_local_search_empties_a_sequence():
     # best fit leaves three sequences; exchanges fill two
     assert len(packing.pack_lengths([6, 5, 5, 4], 10)) == 2
