@@ -156,13 +156,14 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, fp, row_key, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, fp, row_key, component, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
 
     Fingerprints within ``max_bits`` bits are linked, and ``component_id`` is
     the smallest id that links lead to, the document's own included.  Equal
     fingerprints count as one from the start, so copies cost nothing.  Null
     ids get a component too, and never name one unless all its ids are null.
-    ``row_key`` is a hash of id and text.
+    Components can share such a name, as well as a repeated id; ``component``,
+    their least fingerprint, is unique.  ``row_key`` is a hash of id and text.
     """
     work_dir(docs.sparkSession)
     send_texts_in_small_batches(docs.sparkSession)
@@ -173,18 +174,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS)
     joined = (classes.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
               .withColumn("component", F.coalesce("component", "fp")))
     names = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    return hashed.join(joined.join(names, "component").select("fp", "component_id"), "fp")
+    return hashed.join(joined.join(names, "component").select("fp", "component", "component_id"), "fp")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` without near-duplicates: of each component, the row with the smallest id.
 
-    Where rows with different texts share that id, one of them stays; of
-    repeated rows, one stays.  All columns are kept.
+    Where several rows of a component share that id, or all its ids are null,
+    one of them stays.  Texts that aren't near-duplicates all stay, whatever
+    their ids.  All columns are kept.
     """
     found = near_duplicates(docs, shingle, max_bits)
     kept = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("component_id").agg(F.min("row_key").alias("_row_key")).select("_row_key"))
+            .groupBy("component").agg(F.min("row_key").alias("_row_key")).select("_row_key"))
     keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
     return (keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"])
             .drop("_row_key"))

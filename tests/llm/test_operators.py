@@ -51,6 +51,14 @@ def test_simhash_components(docs):
     assert sorted(kept) == sorted({c for _, c in expected.values()})
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    texts = ["the river is cold", "a stone in the sun", "clouds over green hills", "nobody heard the bell"]
+    for ids in ([None] * 4, [7] * 4, [None, 7, 7, None]):
+        rows = spark.createDataFrame([*zip(ids, texts), (ids[0], texts[0])], "doc_id long, text string")
+        kept = simhash.keep_one_of_each(rows).collect()
+        assert sorted(map(str, kept)) == sorted(map(str, rows.distinct().collect()))
+
+
 def test_fuzzy_hashing_finds_every_close_pair(spark):
     rng = random.Random(3)
     base = [rng.getrandbits(64) for _ in range(60)]
