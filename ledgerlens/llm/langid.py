@@ -119,6 +119,11 @@ def fit_languages(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> LanguageMo
     return LanguageModel(languages, sums / sums.sum(axis=1, keepdims=True))
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character of a text is a letter, of whatever script."""
+    return any(map(str.isalpha, text))
+
+
 def identify(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
     """``lang_pred``, its share of the text as ``score``, and ``proportions`` of all languages.
 
@@ -134,7 +139,7 @@ def identify(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
         for value in texts:
             content = value.as_py() or ""
             shares = (shared.value.proportions(content.encode())
-                      if any(map(str.isalpha, content)) else {})
+                      if has_letter(content) else {})
             best = max(shares, key=shares.get, default=NONE)
             rows.append({"lang_pred": best, "score": min(1.0, shares.get(best, 0.0)),
                          "proportions": list(shares.items())})
@@ -144,6 +149,16 @@ def identify(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``text`` is in some language; the others are dropped."""
-    found = identify(docs, F.col("text"), fit_languages(labelled))
-    return docs.where(found["lang_pred"] != NONE)
+    """Rows of ``docs`` whose ``text`` is in some language; the others are dropped.
+
+    Where no row of ``labelled`` has a language, none can be told from another,
+    and every text with a letter stays.
+    """
+    model = fit_languages(labelled)
+    if model.languages:
+        return docs.where(identify(docs, F.col("text"), model)["lang_pred"] != NONE)
+
+    @arrow_udf("boolean")
+    def lettered(texts: pa.Array) -> pa.Array:
+        return pa.array([has_letter(t.as_py() or "") for t in texts], pa.bool_())
+    return docs.where(lettered(F.col("text")))

@@ -145,6 +145,12 @@ def test_languages_and_mixtures(spark):
     assert asked.select(langid.identify(asked, F.col("text"), nothing)["score"]).distinct().collect() == [(0.0,)]
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([("the house", None), ("日本", None), (None, None), ("12 !?", None), ("", None)],
+                                 "text string, lang string")
+    assert {r["text"] for r in langid.keep_identified(docs, docs).collect()} == {"the house", "日本"}
+
+
 @pytest.mark.parametrize("rows", [20, 4])
 def test_top_k(spark, monkeypatch, rows):
     monkeypatch.setattr(topk, "CANDIDATE_ROWS", 6)
