@@ -1,7 +1,8 @@
 """License notices in texts: exact phrases, and an exact set-similarity join with templates.
 
-A text block matches a template when it holds at least a given share of the
-template's words.  Template words are ordered from rare to frequent in the
+A text block matches a template when one of its lines, or a run of words as
+long as the template, holds at least a given share of the template's words.
+Runs cross line ends, as notices are often wrapped.  Template words are ordered from rare to frequent in the
 whole corpus, so every match shares one of the template's first few words;
 blocks meet templates on those alone.  Length and position then rule out
 pairs that can no longer reach the threshold, and the rest are counted out.
@@ -34,8 +35,9 @@ TEMPLATES = {
 #: A word: a run of ASCII letters, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Blocks are lines, cut after sentence ends.
-BLOCK_END = r"[\n\r]+|(?<=[.!?])\s+"
+#: Blocks are paragraphs, cut after sentence ends.
+BLOCK_END = r"\n\s*\n|(?<=[.!?])\s+"
+LINE_END = r"[\n\r]+"
 
 
 def words_of(text: Column) -> Column:
@@ -70,7 +72,7 @@ def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     """``row_key, label, share``: each template found in a block of a row's text.
 
     ``share`` is the largest share of the template's distinct words in one
-    block, at least ``least``.  ``row_key`` is the hash of ``doc_id`` and ``text``.
+    line or run of words, at least ``least``.  ``row_key`` is the hash of ``doc_id`` and ``text``.
     ``templates`` is a short list held by the driver, like the word counts
     that order it; counts are taken over all texts.
     """
@@ -86,23 +88,37 @@ def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
     for text, label in templates.items():
         ranks = sorted(rank[w] for w in split[text])
         need = math.ceil(len(ranks) * least - 1e-9)
-        rows += [(r, i, ranks, need, label) for i, r in enumerate(ranks[:len(ranks) - need + 1])]
+        rows += [(r, i, ranks, need, len(_split(text)), label) for i, r in enumerate(ranks[:len(ranks) - need + 1])]
         first |= set(ranks[:len(ranks) - need + 1])
     index = F.broadcast(spark.createDataFrame(
-        rows, "rank int, i int, ranks array<int>, need int, label string"))
+        rows, "rank int, i int, ranks array<int>, need int, length int, label string"))
     order = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    ranked = F.array_sort(F.array_distinct(F.array_compact(
-        F.transform(words_of(F.col("block")), lambda w: F.element_at(order, w)))))
+
+    def ranks_in(text: Column) -> Column:
+        return F.transform(words_of(text), lambda w: F.element_at(order, w))
+
+    def shared(words: Column) -> Column:
+        return F.size(F.array_intersect(words, F.col("ranks")))
+
+    def in_runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - F.col("length") + 1, F.lit(1)))
+        return F.array_max(F.transform(starts, lambda i: shared(F.slice(words, i, F.col("length")))))
+
+    ranked = F.array_sort(F.array_distinct(F.array_compact(ranks_in(F.col("block")))))
     blocks = (docs.where(F.col("text").rlike(_any_word([w for w in rank if rank[w] in first])))
               .select(F.xxhash64("doc_id", "text").alias("row_key"),
                       F.explode(F.split("text", BLOCK_END)).alias("block"))
-              .select("row_key", ranked.alias("held")))
-    meeting = blocks.select("row_key", "held", F.posexplode("held").alias("j", "rank"))
+              .select("row_key", "block", ranked.alias("held")))
+    meeting = blocks.select("row_key", "block", "held", F.posexplode("held").alias("j", "rank"))
     left_over = F.least(F.size("held") - F.col("j"), F.size("ranks") - F.col("i"))
-    shared = F.size(F.array_intersect("held", "ranks"))
+    in_lines = F.array_max(F.transform(F.split("block", LINE_END), lambda line: shared(ranks_in(line))))
+    together = F.when(F.col("block").rlike(LINE_END), F.greatest(
+        in_lines, F.get(F.transform(F.array(ranks_in(F.col("block"))), in_runs), F.lit(0))
+    )).otherwise(shared(F.col("held")))
     return (meeting.join(index, "rank")
             .where((F.size("held") >= F.col("need")) & (left_over + F.col("i") >= F.col("need")))
-            .withColumn("shared", shared).where("shared >= need")
+            .where(shared(F.col("held")) >= F.col("need"))
+            .withColumn("shared", together).where("shared >= need")
             .groupBy("row_key", "label").agg(F.max(F.col("shared") / F.size("ranks")).alias("share")))
 
 

@@ -182,6 +182,22 @@ def test_license_scan(docs):
         assert ("mit-notice" in r["labels"]) == ("Released" in texts[r["doc_id"]])
 
 
+def test_wrapped_license_texts(spark):
+    mit = ["Permission is hereby granted, free of charge, to any person obtaining a copy",
+           'of this software and associated documentation files (the "Software"), to deal',
+           "in the Software without restriction."]
+    bsd = ["Redistribution and use in source and binary forms, with or without",
+           "modification, are permitted provided that the following conditions are met:"]
+    texts = {"mit-text": "\n".join(mit), "bsd-text": "Some rights reserved.\r\n\r\n" + "\r\n".join(bsd),
+             "bsd-text,mit-text": "\n".join(f" * {line}" for line in [*mit, "", *bsd]),
+             "": f"{bsd[0]}\n\n{bsd[1]}",
+             "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0\nPhotos from NC State"}
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in license_scan.scan_licenses(rows).collect()}
+    assert [",".join(found[i]["labels"]) for i in range(5)] == list(texts)
+    assert [found[i]["score"] for i in range(5)] == [1, 1, 1, 0, 1]
+
+
 def test_spot_signatures(spark):
     rows = spark.createDataFrame([("The river is a cold stone in the sun of May",), (None,), ("",), ("stone",)], "t string")
     signed = rows.select("t", spotsigs.signatures(F.col("t")).alias("s")).collect()
