@@ -99,15 +99,18 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> LanguageModel:
     """Learn every non-null ``lang`` of ``labelled`` (``text``, ``lang``).
 
-    Per language, about ``fit_texts`` texts chosen by their hash are used,
-    all if there are fewer.  What reaches the driver is one count per
+    Per language, about ``fit_texts`` different texts chosen by their hash are
+    used, all if there are fewer, and at least one.  Copies count once.  What reaches the driver is one count per
     language and trigram bucket.
     """
     send_texts_in_small_batches(labelled.sparkSession)
     known = labelled.select("lang", "text").where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    sizes = (known.select("lang", F.xxhash64("text").alias("hash"), draw.alias("draw")).distinct()
+             .groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least")))
     chosen = (known.join(F.broadcast(sizes), "lang")  # one row per language
-              .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < (fit_texts << 30) / F.col("n")))
+              .where((draw < (fit_texts << 30) / F.col("n")) | (draw == F.col("least")))
+              .select("lang", "text").distinct())
     counts = (chosen.select("lang", F.col("text").cast("binary").alias("text"))
               .mapInArrow(_count_trigrams, "lang string, bucket int, n bigint")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())

@@ -145,6 +145,18 @@ def test_languages_and_mixtures(spark):
     assert asked.select(langid.identify(asked, F.col("text"), nothing)["score"]).distinct().collect() == [(0.0,)]
 
 
+def test_copies_count_once_in_language_samples(spark):
+    texts = [("en", "the house"), ("de", "das haus"), ("fr", "la maison"), ("es", "la casa"), ("it", "il cane")]
+    once = spark.createDataFrame(texts, "lang string, text string")
+    copied = spark.createDataFrame(texts * 50, "lang string, text string")
+    for fit_texts in (1, 5):
+        model = langid.fit_languages(copied, fit_texts)
+        assert model.languages == ["de", "en", "es", "fr", "it"]
+        assert np.array_equal(model.shares, langid.fit_languages(once).shares)
+    many = spark.range(300).selectExpr("'en' as lang", "concat('text ', id) as text")
+    assert langid.fit_languages(many, 0).languages == ["en"]
+
+
 def test_texts_stay_where_no_language_is_known(spark):
     docs = spark.createDataFrame([("the house", None), ("日本", None), (None, None), ("12 !?", None), ("", None)],
                                  "text string, lang string")
