@@ -91,3 +91,20 @@ def phrase_places(text, phrases):
         parts = phrase.split()
         found[label] += [i for i in range(len(words)) if words[i:i + len(parts)] == parts]
     return len(words), sorted((i, label) for label, places in found.items() for i in places)
+
+
+def periodic_runs(words, shortest):
+    """[(start, length, period)] of every stretch with a smallest period that can't be extended."""
+    found = []
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            part = words[start:end + period]
+            if end > start and len(part) >= max(shortest, 2 * period) and not any(
+                    part[p:] == part[:-p] for p in range(1, period)):
+                found.append((start, len(part), period))
+            start = end + 1
+    return sorted(found, key=lambda run: (run[0], run[2]))
