@@ -1,5 +1,6 @@
 """Plain single-process versions of the corpus operators, for comparison."""
 
+import hashlib
 import re
 from collections import defaultdict
 
@@ -108,3 +109,32 @@ def periodic_runs(words, shortest):
                 found.append((start, len(part), period))
             start = end + 1
     return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def _hashed(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_proofs(digests):
+    """The root of a list of leaf digests, and each leaf's [(before, after)] up to it."""
+    level, proofs, at = list(digests), [[] for _ in digests], list(range(len(digests)))
+    while len(level) > 1:
+        for leaf, i in enumerate(at):
+            run = i // 8 * 8
+            proofs[leaf].append(("".join(level[run:i]), "".join(level[i + 1:run + 8])))
+        at = [i // 8 for i in at]
+        level = [_hashed("".join(level[i:i + 8])) for i in range(0, len(level), 8)]
+    return level[0], proofs
+
+
+def manifest(rows):
+    """{digest: (subroot, root, steps)} for rows (tree, key, digest)."""
+    trees = {}
+    for tree, key, digest in rows:
+        trees.setdefault(tree, []).append(((key is not None, key or 0), digest))
+    order = sorted(trees, key=lambda t: (t is not None, (t or "").encode()))
+    lower = {t: merkle_proofs([d for _, d in sorted(trees[t])]) for t in order}
+    root, upper = merkle_proofs([lower[t][0] for t in order])
+    return {digest: (lower[t][0], root, steps + upper[i])
+            for i, t in enumerate(order)
+            for (_, digest), steps in zip(sorted(trees[t]), lower[t][1], strict=True)}
