@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, langid, license_scan, packing, simhash, substrings, topk, url_rules
+from ledgerlens.llm import (bpe, langid, license_scan, packing, simhash, substrings, suffixes, topk,
+                            url_rules)
 
 #: Host, path and verdict of the rules that pages are judged by.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"),
@@ -81,3 +82,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte counts and digest of every document after removal of strings of 200 bytes that repeat."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return suffixes.cut_repeated_strings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

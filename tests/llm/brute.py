@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -138,3 +138,18 @@ def manifest(rows):
     return {digest: (lower[t][0], root, steps + upper[i])
             for i, t in enumerate(order)
             for (_, digest), steps in zip(sorted(trees[t]), lower[t][1], strict=True)}
+
+
+def without_repeated_strings(texts, length):
+    """[(bytes, removed, spans, kept)] after removal of all strings that start more than once."""
+    contents = [(t or "").encode() for t in texts]
+    starts = Counter(b[i:i + length] for b in contents for i in range(len(b) - length + 1))
+    out = []
+    for b in contents:
+        gone = [False] * len(b)
+        for i in range(len(b) - length + 1):
+            if starts[b[i:i + length]] > 1:
+                gone[i:i + length] = [True] * length
+        spans = sum(g and not before for g, before in zip(gone, [False, *gone], strict=False))
+        out.append((len(b), sum(gone), spans, bytes(x for x, g in zip(b, gone, strict=True) if not g)))
+    return out
