@@ -4,16 +4,19 @@ Like a difference-cover suffix array, this names a sample of all suffixes
 first and lets the names order the others:
 
 1. Suffixes are sampled where equal strings are sampled alike: a string of
-   ``length`` bytes is ruled by the place of its least phrase hash.  The sample
-   is named by the bytes that follow each place.
-2. Samples with a name of their own can't be in a repeated string.  The
-   others are named again, by all strings they rule together.
-3. Only where such longer names differ, as at the ends of a copied passage,
-   the remaining suffixes are merged in one by one and equal ones counted.
-
-What comes out are the strings that start once; all others are repeated.
-Texts are partitioned by document and names by value, and every grouping is
-summed before it is shuffled, so common passages don't gather in one task.
+   ``length`` bytes is ruled by the place of its least phrase hash.  A sample
+   is named by the bytes that follow it, and again, with a longer name, by all
+   strings that it rules.
+2. The samples are sorted by their names and compared with their neighbours.
+   One with a name of its own rules no repeated string, and one that shares
+   its longer name rules repeated ones only.
+3. Where longer names differ, as at the ends of a copied passage, the
+   remaining suffixes are merged in one by one, and equal strings are counted.
+
+What comes out are the strings that start once; all others are repeated.  The
+order of names ends with the document, so samples of a common passage are
+dealt to many tasks, and strings are counted before they are shuffled.  Names
+are hashes: 128 bits for samples, 64 for the strings of the last step.
 """
 
 from __future__ import annotations
@@ -27,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ledgerlens.llm.batches import send_texts_in_small_batches
-from ledgerlens.session import work_dir
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -98,7 +100,8 @@ def _in_task(rows: Callable[..., list[np.ndarray]], names: list[str], least: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for key, text, *more in zip(*(batch[c] for c in batch.schema.names), strict=True):
+            more = [batch[c] for c in ("asked",) if c in batch.schema.names]
+            for key, text, *more in zip(batch["row"], batch["text"].cast(pa.binary()), *more, strict=True):
                 content = text.as_py() or b""
                 if len(content) >= least:
                     columns = rows(content, *more)
@@ -115,45 +118,70 @@ def _packed(first: np.ndarray, number: np.ndarray | int) -> np.ndarray:
     return first << 16 | number
 
 
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each sample with those next to it in the order of names.
+
+    Gives samples with a name of their own, with ``n`` 0, and one or two of
+    each longer name among several, with ``n`` 1 or, if it repeats, 2.  Samples
+    at the ends of a partition, which lack a neighbour, count as the latter.
+    """
+    def told(rows: np.ndarray, before: int, after: int) -> pa.RecordBatch:
+        """The rows between; at an end of the partition, 0 stands for a missing neighbour."""
+        name, longer, stretch, row = rows
+        known = name[1:] == name[:-1]
+        equal = known & (longer[1:] == longer[:-1])
+        edge = np.zeros(len(name), bool)
+        edge[0] |= not before
+        edge[-1] |= not after
+        alone = ~(np.r_[False, known] | np.r_[known, False] | edge)
+        differ = np.r_[False, known & ~equal] | np.r_[known & ~equal, False] | edge
+        n = np.where(alone, 0, 1 + (np.r_[False, equal] | np.r_[equal, False]))
+        out = (alone | differ)[before:len(name) - after]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c[before:len(name) - after][out]) for c in (row, stretch, n)], names=["row", "stretch", "n"])
+
+    held, before = np.zeros((4, 0), np.int64), 0
+    for batch in batches:
+        held = np.c_[held, np.stack([c.to_numpy() for c in batch.columns])]
+        if held.shape[1] > 2:
+            yield told(held, before, 1)
+            held, before = held[:, -2:], 1
+    if held.shape[1]:
+        yield told(held, before, 0)
+
+
 def single_strings(texts: DataFrame, length: int) -> DataFrame:
     """``row, stretch``: where the strings of ``length`` bytes start that start nowhere else.
 
-    ``texts`` has ``row``, a key of 64 bits, and ``text`` as binary.
+    ``texts`` has ``row``, a key of 64 bits, and ``text``; other columns are ignored.
     """
     def sampled(text: bytes) -> list[np.ndarray]:
         name, longer, first, number = Suffixes(text, length).samples()
         return [name, longer, _packed(first, number)]
 
-    schema = "name bigint, longer bigint, stretch bigint, row bigint"
-    samples = texts.mapInArrow(_in_task(sampled, ["name", "longer", "stretch"], length), schema)
-    named = (samples.groupBy("name")
-             .agg(F.count("*").alias("n"), (F.min("longer") != F.max("longer")).alias("differ"),
-                  F.min("row").alias("row"), F.min("stretch").alias("stretch"))  # of one row, if n is 1
-             .where("n = 1 or differ")
-             .select(F.when(F.col("differ"), F.col("name")).alias("name"), "row", "stretch").checkpoint())
-    alone = named.where("name is null").select("row", "stretch")
-
-    # Of samples with equal longer names, one stands for all.
-    asked = (samples.join(named.where("name is not null").select("name"), "name", "left_semi")
-             .groupBy("name", "longer")
-             .agg(F.count("*").alias("n"), F.min(F.struct("row", "stretch")).alias("one"))
-             .groupBy("one.row").agg(F.collect_list(F.struct(
-                 "name", "one.stretch", F.least("n", F.lit(2)).alias("n"))).alias("asked")))
+    order = ("name", "longer", "row")
+    compared = (texts.select("row", F.col("text").cast("binary"))
+                .mapInArrow(_in_task(sampled, ["name", "longer", "stretch"], length),
+                            "name bigint, longer bigint, stretch bigint, row bigint")
+                .repartitionByRange(*order).sortWithinPartitions(*order)
+                .mapInArrow(_compared, "row bigint, stretch bigint, n bigint"))
+    asked = (compared.where("n > 0").groupBy("row")
+             .agg(F.collect_list(F.struct("stretch", "n")).alias("asked")))
 
     def merged(text: bytes, asked: pa.Scalar) -> list[np.ndarray]:
-        name, stretch, n = (asked.values.field(i).to_numpy() for i in range(3))
+        stretch, n = (asked.values.field(i).to_numpy() for i in range(2))
         first, number = stretch >> 16, stretch & 0xFFFF
         start = np.repeat(first - np.cumsum(number) + number, number) + np.arange(number.sum())
-        return [np.repeat(name, number), Suffixes(text, length).of(start, length).view(np.int64),
-                np.repeat(n, number), _packed(start, 1)]
+        return [Suffixes(text, length).of(start, length), np.repeat(n, number), _packed(start, 1)]
 
-    others = (texts.join(asked, "row").select("row", "text", "asked")
-              .mapInArrow(_in_task(merged, ["name", "string", "n", "stretch"], length),
-                          "name bigint, string bigint, n bigint, stretch bigint, row bigint")
-              .groupBy("name", "string")
+    # All columns of the texts go along, so that one shuffle serves this join and the caller's.
+    others = (texts.join(asked, "row")
+              .mapInArrow(_in_task(merged, ["string", "n", "stretch"], length),
+                          "string bigint, n bigint, stretch bigint, row bigint")
+              .groupBy("string")
               .agg(F.sum("n").alias("n"), F.min("row").alias("row"), F.min("stretch").alias("stretch"))
-              .where("n = 1").select("row", "stretch"))
-    return alone.unionAll(others)
+              .where("n = 1").select("row", "stretch"))  # of one start, if n is 1
+    return compared.where("n = 0").select("row", "stretch").unionAll(others)
 
 
 def _cut(text: bytes, single: np.ndarray, length: int) -> dict:
@@ -187,12 +215,11 @@ def cut_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     if not 4 <= length < 1 << 16:
         raise ValueError("length must lie between 4 and 65535")
-    work_dir(docs.sparkSession)
     send_texts_in_small_batches(docs.sparkSession)
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (*ADDED, "text")]
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("binary").alias("text"),
-                        F.struct("text", *rest).alias("doc"))
-    single = (single_strings(keyed.select("row", "text"), length)
+    kept = [f"`{c}`" for c in docs.columns if c not in ADDED]
+    rest = [F.col(c) for c in kept if c != "`text`"]
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text", F.struct(*rest).alias("rest"))
+    single = (single_strings(keyed, length)
               .groupBy("row").agg(F.collect_list("stretch").alias("single")))
 
     @arrow_udf(CUT)
@@ -202,5 +229,6 @@ def cut_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                 for t, s in zip(texts, singles, strict=True)]
         return pa.array(rows, pa.struct([("kept", pa.binary()), *((c, pa.int64()) for c in ADDED[1:])]))
 
-    return (keyed.join(single, "row", "left").withColumn("cut", cut("text", "single"))
-            .select("doc.*", "cut.*"))
+    return (keyed.join(single, "row", "left")
+            .withColumn("cut", cut(F.col("text").cast("binary"), "single"))
+            .select("text", "rest.*", "cut.*").select(*kept, *ADDED))
