@@ -178,6 +178,7 @@ def single_strings(texts: DataFrame, length: int) -> DataFrame:
     others = (texts.join(asked, "row")
               .mapInArrow(_in_task(merged, ["string", "n", "stretch"], length),
                           "string bigint, n bigint, stretch bigint, row bigint")
+              .select("string", "n", *[F.when(F.col("n") == 1, F.col(c)).alias(c) for c in ("row", "stretch")])
               .groupBy("string")
               .agg(F.sum("n").alias("n"), F.min("row").alias("row"), F.min("stretch").alias("stretch"))
               .where("n = 1").select("row", "stretch"))  # of one start, if n is 1
