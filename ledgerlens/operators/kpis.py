@@ -204,3 +204,24 @@ def customer_monthly_flow(a: DataFrame, t: DataFrame) -> DataFrame:
     return (per_customer.withColumn("net_flow", net)
             .withColumn("cumulative_net_flow", F.sum("net_flow").over(running))
             .orderBy("customer_id", "month"))
+
+
+CUBE = ["region", "city", "account_type", "account_status"]
+
+
+def deposit_cube(c: DataFrame, a: DataFrame) -> DataFrame:
+    """Accounts and balances for every subset of region, city, account type and status.
+
+    ``grouped_by`` names the subset, so that a stored NULL and a column that
+    isn't grouped by differ.  Rows are summed over all four columns first; the
+    sixteen groupings start from those few sums.
+    """
+    owners = c.select("customer_id", "region", "city")
+    finest = (accounts(a, ["customer_id", "account_type", "account_status", "balance"])
+              .join(owners, "customer_id", "left").groupBy(*CUBE)
+              .agg(F.count("*").alias("n"), F.sum("balance").alias("amount")))
+    names = F.concat_ws(",", *[F.when(F.grouping(x) == 0, x) for x in CUBE])
+    return (finest.cube(*CUBE)
+            .agg(names.alias("grouped_by"), F.sum("n").alias("total_accounts"),
+                 zero_if_null(F.sum("amount")).alias("total_balance"))
+            .select("grouped_by", *CUBE, "total_accounts", "total_balance"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (estimates, identity, ingest, kpis, lifecycle, models, quality, reports,
-                         segmentation, upkeep)
+                         reviews, segmentation, transfers, upkeep)
 from ..sources import exports
 from ..sources.tables import load_bank, read_table
 from . import runs, store
@@ -444,3 +444,41 @@ def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_segment_migration(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.rfm_segment_migration(*load_bank(spark, root))
+
+
+# --- account reviews and statements -----------------------------------------------------------
+
+def matched_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.matched_transfers(load_bank(spark, root).transactions)
+
+
+def activity_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.activity_bursts(load_bank(spark, root).transactions)
+
+
+def unusual_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.unusual_transactions(load_bank(spark, root).transactions)
+
+
+def transactions_by_account_state(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return reviews.transactions_by_account_state(bank.accounts, bank.transactions,
+                                                 _table(spark, root, "account_updates"))
+
+
+def account_review_run(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return runs.account_review_run(spark, bank.accounts, bank.transactions,
+                                   _table(spark, root, "account_updates"),
+                                   store.fresh_root(spark, "account_review_run"))
+
+
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return runs.issue_statements(spark, bank.accounts, bank.transactions,
+                                 store.fresh_root(spark, "account_statements"))
+
+
+def deposit_cube(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    return kpis.deposit_cube(bank.customers, bank.accounts)

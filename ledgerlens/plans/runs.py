@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import ingest, kpis, quality, reports, segmentation, upkeep
+from ..operators import ingest, kpis, quality, reports, reviews, segmentation, upkeep
 from ..sources import tables
 from .store import TableStore, run_stages, write_clean_tables, write_reports
 
@@ -165,3 +165,30 @@ def nightly_bank_refresh(spark: SparkSession, inputs: dict[str, DataFrame], root
               ("core_analysis_run", core_stage), ("segmentation_run", segmentation_stage),
               ("executive_kpi_run", kpi_stage)]
     return run_stages(spark, root, stages)
+
+
+def account_review_run(spark: SparkSession, a: DataFrame, t: DataFrame, updates: DataFrame, root: str,
+                       namespace: str = "reviews") -> DataFrame:
+    """Write the three account reviews and the worklist of accounts that they name.
+
+    The worklist is counted from the stored reviews.  A rerun overwrites all
+    four tables.
+    """
+    store = TableStore(spark, root, namespace)
+    store.write("unusual_transactions", reviews.unusual_transactions(t))
+    store.write("activity_bursts", reviews.activity_bursts(t))
+    store.write("transactions_by_account_state", reviews.transactions_by_account_state(a, t, updates))
+    store.write("worklist", reviews.review_worklist(
+        a, store.read("unusual_transactions"), store.read("activity_bursts"),
+        store.read("transactions_by_account_state")))
+    return store.read("worklist")
+
+
+def issue_statements(spark: SparkSession, a: DataFrame, t: DataFrame, root: str,
+                     namespace: str = "statements") -> DataFrame:
+    """Write the statement lines, and from them each month's opening and closing balance."""
+    store = TableStore(spark, root, namespace)
+    store.write("lines", reviews.account_statements(a, t))
+    lines = store.read("lines")
+    store.write("monthly_balances", reviews.monthly_balances(lines))
+    return lines
