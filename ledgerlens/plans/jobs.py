@@ -321,6 +321,19 @@ def stream_account_upserts(spark: SparkSession, root: str) -> DataFrame:
                                    store.fresh_root(spark, "stream_account_upserts"))
 
 
+def stream_dormancy_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+    return streams.dormancy_alerts(spark, _feed(root, "bank_transactions"),
+                                   store.fresh_root(spark, "stream_dormancy_alerts"))
+
+
+def stream_closed_account_activity(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+    return streams.closed_account_activity(spark, _feed(root, "bank_transactions"), _feed(root, "closure_requests"),
+                                           load_bank(spark, root).accounts,
+                                           store.fresh_root(spark, "stream_closed_account_activity"))
+
+
 # --- estimates, samples, models and identity ------------------------------------------
 
 def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:

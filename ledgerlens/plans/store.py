@@ -108,13 +108,14 @@ class TableStore:
     def replace_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
         """Overwrite only the partitions of ``name`` that ``df`` has rows for.
 
-        ``df`` is checkpointed first, so it may be derived from the very
-        partitions it replaces.
+        Spark deletes an old partition before it moves the new one in.  A stop
+        in between loses that partition, so use this only for partitions that
+        the same run or micro-batch makes again.
         """
         df = df.checkpoint(eager=True)
         self._store_schema(name, df.schema)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(self.path(name)))
+         .partitionBy(*partition_col.split(",")).parquet(self.path(name)))
         fs, path = self._file(name, "_SUCCESS")  # Spark leaves it out in this mode
         fs.create(path, True).close()
 
@@ -125,6 +126,24 @@ class TableStore:
         stored = self.spark.read.schema(self._schema(name)).parquet(self.path(name))
         return stored.filter(F.col(partition_col).isin(values))
 
+    def write_generation(self, name: str, df: DataFrame, by: str, generation: int) -> None:
+        """Write new contents for the values of ``by`` in ``df``, beside the older ones.
+
+        Older generations stay as they are, so a stop half-way loses nothing,
+        and the same generation can be written again.
+        """
+        self.replace_partitions(name, df.withColumn("generation", F.lit(generation)), f"{by},generation")
+
+    def read_latest(self, name: str, by: str, before: int | None = None) -> DataFrame | None:
+        """The newest generation of each value of ``by``, or the newest one below ``before``."""
+        if not self.exists(name):
+            return None
+        rows = self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+        if before is not None:
+            rows = rows.where(F.col("generation") < before)
+        latest = rows.groupBy(by).agg(F.max("generation").alias("generation"))  # partition columns only
+        return rows.join(F.broadcast(latest), [by, "generation"], "left_semi").drop("generation")
+
     def _versions(self, name: str) -> list[tuple[int, str]]:
         """Finished copies of a two-copy table with their version numbers, newest first."""
         found = []
