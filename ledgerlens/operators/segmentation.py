@@ -142,8 +142,13 @@ def churn_tiers(a: DataFrame, t: DataFrame, as_of=DEFAULT_AS_OF, high_days: int
 
 def churn_risk(a: DataFrame, t: DataFrame, as_of=DEFAULT_AS_OF, high_days: int = 180,
                medium_days: int = 90, min_balance=50000, **ranking) -> DataFrame:
-    """Active accounts by churn tier, ranked by balance (dense, descending) per tier."""
-    tiers = churn_tiers(a, t, as_of, high_days, medium_days, min_balance)
+    """Active accounts by churn tier, ranked by balance (dense, descending) per tier.
+
+    The tiers are checkpointed, since both the ranking and the result read
+    them; the ledger is read once.
+    """
+    work_dir(a.sparkSession)
+    tiers = churn_tiers(a, t, as_of, high_days, medium_days, min_balance).checkpoint()
     ranked = dense_rank_within(tiers, "risk_tier", "balance", "risk_rank", ascending=False,
                                **ranking)
     return (ranked.select("account_id", "customer_id", F.col("balance").alias("total_balance"),

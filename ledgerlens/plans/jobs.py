@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (estimates, identity, ingest, kpis, lifecycle, models, quality, reports,
-                         reviews, segmentation, transfers, upkeep)
+                         reviews, segmentation, stress, transfers, upkeep)
 from ..sources import exports
 from ..sources.tables import load_bank, read_table
 from . import runs, store
@@ -256,22 +256,22 @@ def incremental_transaction_load(spark: SparkSession, root: str) -> DataFrame:
 
 # --- synthetic tables ------------------------------------------------------------
 
-def _synthetic(spark: SparkSession, root: str, label: str) -> dict:
-    """A synthetic twin of the stored bank: as many customers, accounts (the cap)
-    and transactions as the stored tables hold."""
+def _synthetic(spark: SparkSession, root: str, label: str, last: str = "transactions") -> dict:
+    """A synthetic twin of the stored bank up to its table ``last``, with as many
+    customers, accounts (the cap) and transactions as the stored tables hold."""
     bank = load_bank(spark, root)
     return store.generate_bank_dataset(
         spark, _table(spark, root, "city_pool"), store.fresh_root(spark, label),
         n_customers=bank.customers.count(), cap=bank.accounts.count(),
-        n_transactions=bank.transactions.count())
+        n_transactions=bank.transactions.count(), last=last)
 
 
 def generate_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _synthetic(spark, root, "generate_customers")["customers"]
+    return _synthetic(spark, root, "generate_customers", "customers")["customers"]
 
 
 def generate_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return _synthetic(spark, root, "generate_accounts")["accounts"]
+    return _synthetic(spark, root, "generate_accounts", "accounts")["accounts"]
 
 
 def generate_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -495,3 +495,7 @@ def account_statements(spark: SparkSession, root: str) -> DataFrame:
 def deposit_cube(spark: SparkSession, root: str) -> DataFrame:
     bank = load_bank(spark, root)
     return kpis.deposit_cube(bank.customers, bank.accounts)
+
+
+def liquidity_stress_test(spark: SparkSession, root: str) -> DataFrame:
+    return stress.liquidity_stress_test(load_bank(spark, root).accounts)

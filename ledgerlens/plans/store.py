@@ -237,20 +237,25 @@ def quarantine_breaches(spark: SparkSession, c: DataFrame, a: DataFrame, t: Data
 
 
 def constrained_bank_load(spark: SparkSession, c: DataFrame, a: DataFrame, t: DataFrame,
-                          root: str, namespace: str = "checked") -> DataFrame:
+                          root: str, namespace: str = "checked",
+                          breaches: DataFrame | None = None) -> DataFrame:
     """Load only rows that keep the schema's constraints; return the others with a reason.
 
-    Children of a quarantined row are quarantined too.  ``quarantine`` keeps
+    What a row breaks is read from the stored list of ``breaches``, which
+    :func:`quarantine_breaches` writes first where none is given.  Children of
+    a quarantined row are quarantined too.  ``quarantine`` keeps
     each such row as JSON.  Every table is overwritten, so a rerun after a stop
     gives the same tables.
     """
     store = TableStore(spark, root, namespace)
     work_dir(spark)
-    customers = quality.customers_with_reason(tables.conform(c, tables.CUSTOMERS)).checkpoint()
+    if breaches is None:
+        breaches = quarantine_breaches(spark, c, a, t, root)
+    customers = quality.customers_with_reason(tables.conform(c, tables.CUSTOMERS), breaches).checkpoint()
     accounts = quality.accounts_with_reason(
-        tables.conform(a, tables.ACCOUNTS), customers).checkpoint()
+        tables.conform(a, tables.ACCOUNTS), customers, breaches).checkpoint()
     transactions = quality.transactions_with_reason(
-        tables.conform(t, tables.TRANSACTIONS), accounts).checkpoint()
+        tables.conform(t, tables.TRANSACTIONS), accounts, breaches).checkpoint()
     refused = []
     for name, rows, key in (("customers", customers, "customer_id"),
                             ("accounts", accounts, "account_id"),
@@ -488,19 +493,29 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, city_pool: DataFrame,
 def generate_bank_dataset(spark: SparkSession, city_pool: DataFrame, root: str,
                           n_customers: int = 200, cap: int = 300, n_transactions: int = 1000,
                           now: str = "2027-01-01 00:00:00", seed: int = 42,
-                          namespace: str = "synthetic") -> dict[str, DataFrame]:
-    """Write synthetic customers, accounts and transactions; return the stored tables
-    and the two diagnostics computed on them."""
+                          namespace: str = "synthetic", last: str = "transactions") -> dict[str, DataFrame]:
+    """Write synthetic tables, from customers and accounts to transactions, up to ``last``.
+
+    Returns the stored tables and, if all three are made, the two diagnostics on them.
+    """
     from ..operators import reports, synthetic
     store = TableStore(spark, root, namespace)
-    store.write("customers", synthetic.generate_customers(spark, city_pool, n_customers, now, seed))
-    store.write("accounts", synthetic.generate_accounts(store.read("customers"), seed, cap))
-    store.write("transactions", synthetic.generate_transactions(
-        spark, store.read("accounts"), n_transactions, now, seed))
-    c, a, t = (store.read(n) for n in ("customers", "accounts", "transactions"))
-    return {"customers": c, "accounts": a, "transactions": t,
-            "city_region_counts": reports.city_region_counts(c),
-            "table_row_counts": reports.table_row_counts(c, a, t)}
+    steps = {
+        "customers": lambda: synthetic.generate_customers(spark, city_pool, n_customers, now, seed),
+        "accounts": lambda: synthetic.generate_accounts(store.read("customers"), seed, cap),
+        "transactions": lambda: synthetic.generate_transactions(
+            spark, store.read("accounts"), n_transactions, now, seed)}
+    made = {}
+    for name, rows in steps.items():
+        store.write(name, rows())
+        made[name] = store.read(name)
+        if name == last:
+            break
+    if len(made) == len(steps):
+        made["city_region_counts"] = reports.city_region_counts(made["customers"])
+        made["table_row_counts"] = reports.table_row_counts(
+            made["customers"], made["accounts"], made["transactions"])
+    return made
 
 
 def churn_propensity_job(spark: SparkSession, a: DataFrame, t: DataFrame, root: str,

@@ -113,6 +113,19 @@ def test_refused_parents_take_their_children_along(spark, scratch):
         assert [r[0] for r in kept.read("customers").collect()] == [2]
 
 
+def test_the_load_follows_the_stored_breach_list(spark, scratch):
+    c, a, t = bank(spark, customers=[(1, "A", "B", None, "N"), (2, "C", "D", "X", "N")],
+                   accounts=[(1, 1, "Savings", "Active", 0), (2, 2, "Savings", "Active", 0)],
+                   transactions=[(i, i, "Debit", "POS", 1, "2025-05-05 00:00:00") for i in (1, 2, 3)])
+    store.constrained_bank_load(spark, c, a, t, scratch)
+    listed = store.TableStore(spark, scratch, "quarantine").read("breaches")
+    assert ("customers", 1, "not_null", "city") in set(map(tuple, listed.collect()))
+    changed = listed.where("row_key <> 3 AND table_name <> 'customers'").union(
+        spark.createDataFrame([("accounts", 2, "enum", "account_type")], listed.schema))
+    got = store.constrained_bank_load(spark, c, a, t, scratch, breaches=changed.checkpoint())
+    assert sorted(map(tuple, got.collect())) == [("accounts", 2, "enum"), ("transactions", 2, "foreign_key")]
+
+
 def test_merged_customers_keep_all_accounts(spark, scratch):
     c, a, _ = bank(spark, customers=[(1, "A", "B", "X", "N"), (2, "a", "b ", "X", "N"),
                                      (3, "E", "F", "X", "N")],

@@ -43,3 +43,12 @@ def test_scan_reads_only_used_columns(spark):
 def test_date_window_reaches_the_scan(spark):
     plan = plan_of(jobs.spending_velocity(spark, scale_dir("sf0.001")))
     assert "IsNotNull(transaction_date)" in plan and "transaction_date#" in plan
+
+
+def test_churn_ranking_reads_the_ledger_once(spark):
+    assert "bank_transactions" not in plan_of(jobs.churn_risk(spark, scale_dir("sf0.001")))
+
+
+def test_forecast_history_is_cut_in_the_scan(spark):
+    plan = plan_of(jobs.monthly_debit_forecast(spark, scale_dir("sf0.001")))
+    assert "LessThan(transaction_date," in plan

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import quality, synthetic
+from ledgerlens.plans.store import TableStore, generate_bank_dataset
 from ledgerlens.sources.tables import read_table
 
 from .conftest import scale_dir
@@ -60,3 +61,9 @@ def test_draw_frequencies(spark, pool):
                     .alias("d")).agg(F.min("d"), F.max("d")).first()
     assert days[0] >= 0 and days[1] <= 729
     assert t.select("account_id").distinct().count() > 0.9 * a.count()
+
+
+def test_only_the_tables_asked_for_are_made(spark, pool, scratch):
+    made = generate_bank_dataset(spark, pool, scratch, 20, 30, 40, last="accounts")
+    assert set(made) == {"customers", "accounts"} and made["accounts"].count() <= 30
+    assert not TableStore(spark, scratch, "synthetic").exists("transactions")
