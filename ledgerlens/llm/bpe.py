@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from tokenizers import Tokenizer
 
 from ledgerlens.llm.batches import send_texts_in_small_batches
 from ledgerlens.llm.tokenizers import byte_symbols, tokenizer_json
@@ -30,6 +31,23 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^" + WHITE + r"\p{L
 SPACES = regex.compile(f"[{WHITE}]+")
 #: Characters that Python, but not the tokenizer, takes for white space.
 NOT_WHITE = regex.compile("[\x1c-\x1f]")
+
+@lru_cache(maxsize=1)
+def unknown_characters() -> regex.Pattern:
+    """Characters that Python's Unicode tables don't have yet, but the tokenizer's may."""
+    codes = np.array([unicodedata.category(chr(i)) == "Cn" for i in range(0x110000)])
+    edges = np.flatnonzero(np.diff(np.r_[False, codes, False])).reshape(-1, 2).tolist()
+    return regex.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges) + "]")
+
+
+def has_unknown_characters(text: str) -> bool:
+    try:
+        text.encode("latin-1")  # by far the quickest answer for most texts
+    except UnicodeEncodeError:
+        return unknown_characters().search(text) is not None
+    return False
+
+
 #: Encoded words that a Python worker remembers before it starts afresh.
 REMEMBERED = 200_000
 
@@ -130,15 +148,19 @@ class WordEncoder(dict):
         self.packed = {t: i.to_bytes(4, "little") for t, i in self.ids.items()}
         self.symbol = {b: c for c, b in byte_symbols().items()}
         self.words: dict[str, bytes] = {}
+        self.library = Tokenizer.from_str(content)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
+    def spelled(self, symbols: str) -> bytes:
+        """Ids of one word in the vocabulary's byte symbols."""
+        return b"".join([self.packed[t] for t in self.automaton.path(symbols, self.suffix)])
+
     def word(self, word: str) -> bytes:
         """Ids of one pre-split word."""
         value = self.words.get(word)
         if value is None:
-            spelled = word if word.isascii() and word.isprintable() else "".join(
-                [self.symbol[b] for b in word.encode()])
-            value = b"".join([self.packed[t] for t in self.automaton.path(spelled, self.suffix)])
+            value = self.spelled(word if word.isascii() and word.isprintable() else "".join(
+                [self.symbol[b] for b in word.encode()]))
             if len(self.words) >= REMEMBERED:
                 self.words.clear()
             if len(word) < 100:
@@ -163,6 +185,11 @@ class WordEncoder(dict):
                 out.append(self.special[part].to_bytes(4, "little"))
                 continue
             if not part.isascii():
+                if has_unknown_characters(part):  # only the tokenizer's own tables tell their kind and case
+                    plain = self.library.normalizer.normalize_str(part)
+                    words = self.library.pre_tokenizer.pre_tokenize_str(plain)
+                    out += [self.spelled(symbols) for symbols, _ in words]
+                    continue
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
             chunks = SPACES.split(part) if NOT_WHITE.search(part) else part.split()

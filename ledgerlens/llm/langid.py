@@ -152,14 +152,17 @@ def identify(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``text`` is in some language; the others are dropped.
+    """Rows of ``docs`` whose ``text`` is in some language, with that language as ``lang``.
 
-    Where no row of ``labelled`` has a language, none can be told from another,
-    and every text with a letter stays.
+    The others are dropped.  Where no row of ``labelled`` has a language, none
+    can be told from another, and every text with a letter stays as it is.
     """
     model = fit_languages(labelled)
     if model.languages:
-        return docs.where(identify(docs, F.col("text"), model)["lang_pred"] != NONE)
+        told = docs.withColumn("_found", identify(docs, F.col("text"), model)["lang_pred"])
+        named = F.col("_found").alias("lang")
+        return (told.where(F.col("_found") != NONE)
+                .select(*[named if c == "lang" else F.col(f"`{c}`") for c in docs.columns]))
 
     @arrow_udf("boolean")
     def lettered(texts: pa.Array) -> pa.Array:

@@ -31,6 +31,8 @@ from ledgerlens.session import work_dir
 PIECE_TYPE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 #: Pieces that one search handles at once; bounds a task's memory.
 GROUP_PIECES = 20_000
+#: Emptiest sequences that exchanges may start from.
+SOURCES = 24
 
 
 def cut_documents(docs: DataFrame, capacity: int = 2048, text: str = "text",
@@ -120,22 +122,31 @@ def _transfer(source: list[int], target: list[int], room: int) -> bool:
     return True
 
 
+def _spread(source: list[int], others: list[list[int]], capacity: int) -> bool:
+    """Pass what can be passed from ``source`` on to fuller sequences."""
+    fill, passed = sum(source), False
+    for target in others:
+        held = sum(target)
+        while source and held < capacity and held >= fill and _transfer(source, target, capacity - held):
+            held, fill, passed = sum(target), sum(source), True
+        if not source:
+            break
+    return passed
+
+
 def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Pack lengths into as few sequences as the local search finds."""
+    """Pack lengths into as few sequences as the local search finds.
+
+    Exchanges start from the emptiest sequence; when it is stuck, the next
+    ones are tried, up to :data:`SOURCES`.  Every exchange raises the sum of
+    squared fills, so the search ends.
+    """
     bins = _best_fit(lengths, capacity)
     least = -(-sum(lengths) // capacity)
     improved = True
     while improved and len(bins) > least:
-        improved = False
         bins.sort(key=sum)
-        source = bins[0]
-        fill = sum(source)
-        for target in sorted(bins[1:], key=sum):
-            room = capacity - sum(target)
-            while source and room and sum(target) >= fill and _transfer(source, target, room):
-                room, fill, improved = capacity - sum(target), sum(source), True
-            if not source:
-                break
+        improved = any(_spread(source, bins[i + 1:], capacity) for i, source in enumerate(bins[:SOURCES]))
         bins = [b for b in bins if b]
     return bins
 
@@ -194,16 +205,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     schema = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
               "sequence_id bigint, offset bigint, fill bigint")
     open_pieces = pieces.select(*columns).checkpoint()
-    count, closed = open_pieces.count(), []
+    count, before, closed = open_pieces.count(), None, []
     while True:
         groups = -(-count // GROUP_PIECES) or 1
         placed = (open_pieces.repartition(groups, F.xxhash64(*columns))
                   .mapInArrow(_pack_partition(capacity, len(closed)), schema).checkpoint())
         loose = F.col("fill") < capacity * 3 // 4
-        before, count = count, placed.where(loose).count()
-        # where most pieces stay loose, they are too long for each other in any group
-        if groups == 1 or count > before // 2:
-            break
+        count, used, left = placed.agg(
+            F.count_if(loose), F.count_distinct("sequence_id"),
+            F.count_distinct(F.when(loose, F.col("sequence_id")))).first()
+        if groups == 1 or before is not None and used >= before:
+            break  # packing the loose pieces again saved no sequence
+        before = left
         closed.append(placed.where(~loose))
         open_pieces = placed.where(loose).select(*columns)
     return reduce(DataFrame.unionAll, [*closed, placed]).drop("fill")

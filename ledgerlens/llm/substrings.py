@@ -21,7 +21,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
@@ -139,6 +139,33 @@ def _places(window: int, parts: Callable[[Factors], tuple]):
     return places
 
 
+def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first place of each factor, with its seed if factors with that seed differ.
+
+    Rows come by seed, factor, document and place.  A factor at an end of the
+    partition may go on beyond it and counts as differing, so that its windows
+    are looked up one by one.
+    """
+    names = ["key", "part", "doc_id", "place"]
+    held, follows = None, True  # the factor that isn't over, and whether it has the seed of the one before
+
+    def told(rows: pa.Table, differing: np.ndarray) -> Iterator[pa.RecordBatch]:
+        seed = pa.array(rows["key"].to_numpy(), mask=~differing)
+        return iter(pa.table([seed, rows["doc_id"], rows["place"]], names=["seed", *names[2:]]).to_batches())
+
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).select(names)
+        if held is not None:
+            rows = pa.concat_tables([held, rows])
+        key, part = rows["key"].to_numpy(), rows["part"].to_numpy()
+        first = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (part[1:] != part[:-1])])
+        same = np.diff(key[first]) == 0
+        yield from told(rows.take(first[:-1]), np.r_[follows, same[:-1]][:len(same)] | same)
+        held, follows = rows.slice(first[-1], 1), bool(same[-1]) if len(same) else follows
+    if held is not None:
+        yield from told(held, np.ones(1, bool))
+
+
 def _starts(places: DataFrame, name: str) -> DataFrame:
     """Starts by document; a document is told by the hash of its id and tag."""
     return places.select(F.xxhash64("doc_id", F.shiftright("place", 32)).alias("_doc"),
@@ -165,12 +192,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = docs.select("doc_id", tag.alias("tag"), F.col("text").cast("binary").alias("text"))
 
     whole = _places(window, lambda f: (f.seed, f.content(), f.first))
-    factors = (texts.mapInArrow(whole, PLACE).repartition("key").groupBy("key", "part")
-               .agg(F.min(F.struct("doc_id", "place")).alias("first"))
-               .withColumn("differing", F.count("*").over(Window.partitionBy("key")) > 1))
-    (factors.select(F.when(F.col("differing"), F.col("key")).alias("seed"), "first.*")
-     .write.parquet(folder))
-    found = spark.read.schema("seed bigint, doc_id bigint, place bigint").parquet(folder)
+    order, schema = ("key", "part", "doc_id", "place"), "seed bigint, doc_id bigint, place bigint"
+    # The order goes on within a factor, so a common one is dealt to many tasks.
+    (texts.mapInArrow(whole, PLACE).repartitionByRange(*order).sortWithinPartitions(*order)
+     .mapInArrow(_first_places, schema).write.parquet(folder))
+    found = spark.read.schema(schema).parquet(folder)
 
     # At most 2 ** (FILTER_BITS - 6) rows of one long each.
     bit = F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1)

@@ -153,3 +153,24 @@ def without_repeated_strings(texts, length):
         spans = sum(g and not before for g, before in zip(gone, [False, *gone], strict=False))
         out.append((len(b), sum(gone), spans, bytes(x for x, g in zip(b, gone, strict=True) if not g)))
     return out
+
+
+def fewest_sequences(lengths, capacity):
+    """The least number of sequences that can hold all lengths."""
+    lengths, best = sorted(lengths, reverse=True), len(lengths)
+
+    def place(i, fills):
+        nonlocal best
+        if len(fills) >= best:
+            return
+        if i == len(lengths):
+            best = len(fills)
+            return
+        for fill in {f for f in fills if f + lengths[i] <= capacity}:
+            rest = list(fills)
+            rest.remove(fill)
+            place(i + 1, [*rest, fill + lengths[i]])
+        place(i + 1, [*fills, lengths[i]])
+
+    place(0, [])
+    return best

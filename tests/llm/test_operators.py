@@ -5,6 +5,7 @@ All texts, URLs and conversations here are made up for the tests.
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -103,12 +104,30 @@ def test_very_long_runs_of_blanks_are_tokenized():
         assert tokenizers.byte_ids(content, text).tolist() == ids
 
 
-def test_local_search_empties_a_sequence():
-    # best fit leaves three sequences; exchanges fill two
-    assert len(packing.pack_lengths([6, 5, 5, 4], 10)) == 2
-    lengths = random.Random(1).choices(range(1, 100), k=500)
-    packed = packing.pack_lengths(lengths, 100)
-    assert sorted(x for b in packed for x in b) == sorted(lengths)
+def test_local_search_finds_what_best_fit_misses():
+    lengths = [44, 24, 24, 22, 21, 17, 8, 8, 6, 6]
+    assert len(packing._best_fit(lengths, 60)) == 4 and len(packing.pack_lengths(lengths, 60)) == 3
+
+
+def test_packing_is_close_to_the_fewest_sequences():
+    rng, above = random.Random(1), 0
+    for _ in range(300):
+        capacity = rng.randint(20, 100)
+        lengths = rng.choices(range(1, capacity // rng.randint(1, 2) + 1), k=rng.randint(3, 10))
+        packed = packing.pack_lengths(lengths, capacity)
+        assert sorted(x for b in packed for x in b) == sorted(lengths)
+        assert max(map(sum, packed)) <= capacity
+        above += len(packed) - brute.fewest_sequences(lengths, capacity)
+    assert above <= 3
+
+
+def test_packed_pieces_spell_their_documents(docs):
+    content = tokenizers.tokenizer_json("byte_bpe_50k.json")
+    library, texts = Tokenizer.from_str(content), dict(_texts())
+    for r in packing.cut_documents(docs.where("doc_id < 900"), capacity=64).collect():
+        ids = [*library.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 0]
+        part = ids[r["start"]:r["start"] + r["length"]]
+        assert len(part) == r["length"] and r["ids_crc32"] == zlib.crc32(np.array(part, "<u4").tobytes())
 
 
 def test_automaton_equals_the_tokenizer_library(spark, docs):
@@ -120,6 +139,16 @@ def test_automaton_equals_the_tokenizer_library(spark, docs):
         assert r["back"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    content = tokenizers.tokenizer_json("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_str(content), bpe.word_encoder(content)
+    codes = [i for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    for at in range(0, len(codes), 64):
+        text = " ".join(f"a{chr(i)}b" for i in codes[at:at + 64])
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == ids
+
+
 def test_merge_gadgets():
     automaton = bpe.MergeAutomaton([("a", "a"), ("b", "c"), ("aa", "bc"), ("a", "b")])
     assert automaton.path("aaa") == ["aa", "a"]
@@ -163,6 +192,25 @@ def test_texts_stay_where_no_language_is_known(spark):
     assert {r["text"] for r in langid.keep_identified(docs, docs).collect()} == {"the house", "日本"}
 
 
+def test_kept_texts_carry_the_language_found(spark):
+    known = [("the house and the garden of the king", "en"), ("das haus und der garten mit dem hund", "de")]
+    model = spark.createDataFrame(known * 3, "text string, lang string")
+    docs = spark.createDataFrame([(1, "the garden of the house", None), (2, "der hund und das haus", "en"),
+                                  (3, "12 !?", "en"), (4, None, "de")], "doc_id long, text string, lang string")
+    kept = langid.keep_identified(docs, model)
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(1, "en"), (2, "de")}
+
+
+def test_a_common_seed_with_many_contexts(spark):
+    phrase = " ".join(f"w{i}" for i in range(22))
+    rows = [(i, " ".join([f"a{i}", f"b{i % 7}", phrase, f"c{i % 5}", f"d{i}"])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"])
+           for r in substrings.remove_repeats(docs).collect()}
+    assert got == brute.without_repeats(rows)
+
+
 @pytest.mark.parametrize("rows", [20, 4])
 def test_top_k(spark, monkeypatch, rows):
     monkeypatch.setattr(topk, "CANDIDATE_ROWS", 6)
