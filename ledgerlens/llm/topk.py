@@ -5,6 +5,10 @@ into blocks of a bounded size, and every block of queries meets every block of
 candidates once.  There each term's postings are scattered, weighted by the
 queries that have the term, into dense score arrays; the best k of each array
 are selected by partition, and the blocks' winners are merged.
+
+A candidate is copied once for each block of queries, and a query once for
+each block of candidates.  A task scores few queries at a time, so blocks can
+be large, and copies few, without large score arrays.
 """
 
 from __future__ import annotations
@@ -14,9 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of a block; bound a task's memory to their product in scores.
-CANDIDATE_ROWS = 1024
-QUERY_ROWS = 1024
+#: Rows of a block at most.
+CANDIDATE_ROWS = 32_768
+QUERY_ROWS = 32_768
+#: Candidates that are worth a task of their own where cores are free.
+TASK_ROWS = 1024
+#: Scores that a task holds at once.
+SCORES = 1 << 22
 RESULT = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -44,6 +52,11 @@ def _dense(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _search(k: int):
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         ids, rows = _dense(candidates)
+        step = max(1, SCORES // max(1, len(ids)))
+        parts = [best(ids, rows, queries.slice(at, step)) for at in range(0, len(queries), step)]
+        return pa.concat_tables(parts)
+
+    def best(ids: np.ndarray, rows: np.ndarray, queries: pa.Table) -> pa.Table:
         query_ids, asked = _dense(queries)
         scores = np.zeros((len(query_ids), len(ids)), np.int64)
         for term in range(min(rows.shape[1], asked.shape[1])):
@@ -69,10 +82,8 @@ def _search(k: int):
     return search
 
 
-def _blocks(rows: DataFrame, size: int, count: int, other: str, others: int,
-            name: str) -> DataFrame:
-    """Deal rows into blocks of about ``size``, each once for every block of the other side."""
-    blocks = -(-count // size) or 1
+def _blocks(rows: DataFrame, blocks: int, name: str, others: int, other: str) -> DataFrame:
+    """Deal rows into blocks, each once for every block of the other side."""
     return rows.select(F.pmod(F.xxhash64("vec_id", "weights"), F.lit(blocks)).alias(name),
                        F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
                        "vec_id", "weights")
@@ -89,10 +100,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     clean = [x.select("vec_id", "weights").dropna().distinct() for x in (vectors, queries)]
     sizes = [x.count() for x in clean]
-    many, few = (-(-n // size) or 1 for n, size in zip(sizes, (CANDIDATE_ROWS, QUERY_ROWS),
-                                                      strict=True))
-    left = _blocks(clean[0], CANDIDATE_ROWS, sizes[0], "q", few, "c")
-    right = _blocks(clean[1], QUERY_ROWS, sizes[1], "c", many, "q")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    many = max(1, -(-sizes[0] // CANDIDATE_ROWS), min(cores, sizes[0] // TASK_ROWS))
+    few = max(1, -(-sizes[1] // QUERY_ROWS))
+    left = _blocks(clean[0], many, "c", few, "q")
+    right = _blocks(clean[1], few, "q", many, "c")
     found = (left.groupBy("c", "q").cogroup(right.groupBy("c", "q"))
              .applyInArrow(_search(k), RESULT))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -215,6 +215,7 @@ def test_a_common_seed_with_many_contexts(spark):
 def test_top_k(spark, monkeypatch, rows):
     monkeypatch.setattr(topk, "CANDIDATE_ROWS", 6)
     monkeypatch.setattr(topk, "QUERY_ROWS", 2)
+    monkeypatch.setattr(topk, "SCORES", 7)
     rng = np.random.default_rng(2)
     weights = {i: rng.integers(-2, 3, 5).tolist() for i in range(rows)}
     frame = spark.createDataFrame([*weights.items(), (0, weights[0]), (99, None), (None, [1])],
