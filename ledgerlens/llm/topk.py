@@ -53,7 +53,7 @@ def _search(k: int):
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         ids, rows = _dense(candidates)
         step = max(1, SCORES // max(1, len(ids)))
-        parts = [best(ids, rows, queries.slice(at, step)) for at in range(0, len(queries), step)]
+        parts = [best(ids, rows, queries.slice(at, step)) for at in range(0, len(queries) or 1, step)]
         return pa.concat_tables(parts)
 
     def best(ids: np.ndarray, rows: np.ndarray, queries: pa.Table) -> pa.Table:

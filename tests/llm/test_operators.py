@@ -222,6 +222,7 @@ def test_top_k(spark, monkeypatch, rows):
                                   "vec_id long, weights array<long>")
     got = topk.top_k(frame, frame.where("vec_id % 3 = 0 and vec_id < 99"), 5).collect()
     assert sorted(map(tuple, got)) == sorted(brute.top_k(weights, range(0, rows, 3), 5))
+    assert topk.top_k(frame, frame.where("vec_id = 0").limit(1), 2).count() == 2  # most blocks have no query
 
 
 def test_url_rules(spark):
