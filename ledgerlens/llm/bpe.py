@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def has_unknown_characters(text: str) -> bool:
 
 
 #: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 class MergeAutomaton:
@@ -143,7 +144,8 @@ class WordEncoder(dict):
         self.suffix = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = model["vocab"]
-        self.labels = {i: t for t, i in (self.ids | self.special).items()}
+        labels = {i: t for t, i in (self.ids | self.special).items()}
+        self.labels = pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.string())
         self.automaton = MergeAutomaton([tuple(m) for m in model["merges"]])
         self.packed = {t: i.to_bytes(4, "little") for t, i in self.ids.items()}
         self.symbol = {b: c for c, b in byte_symbols().items()}
@@ -222,14 +224,24 @@ def encode(spark: SparkSession, text: Column, tokenizer: str | None = None) -> C
     return ids(text)
 
 
+def joined_labels(rows: pa.ListArray, labels: pa.Array) -> pa.Array:
+    """The labels of each row's ids, joined by spaces."""
+    ids = rows.values
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(labels)))
+    found = labels.take(pc.if_else(known, ids, None))
+    ends = rows.offsets
+    if found.null_count:  # leave out ids without a label
+        kept = found.is_valid()
+        ends = pa.array(np.r_[0, np.cumsum(kept)][ends.to_numpy()], pa.int32())
+        found = found.filter(kept)
+    return pc.binary_join(pa.ListArray.from_arrays(ends, found), " ")
+
+
 def decode(spark: SparkSession, ids: Column, tokenizer: str | None = None) -> Column:
     """Arc labels of token ids, joined by spaces; ids outside the vocabulary give nothing."""
     content = spark.sparkContext.broadcast(tokenizer or tokenizer_json("word_bpe_49k.json"))
 
     @arrow_udf("string")
     def labels(rows: pa.Array) -> pa.Array:
-        label = word_encoder(content.value).labels
-        values, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
-        return pa.array([" ".join([label[i] for i in values[a:b].tolist() if i in label])
-                         for a, b in zip(ends, ends[1:], strict=False)], pa.string())
+        return joined_labels(rows, word_encoder(content.value).labels)
     return labels(F.coalesce(ids, F.array().cast("array<int>")))
