@@ -341,6 +341,13 @@ def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame
     return estimates.approx_monthly_active_customers(bank.accounts, bank.transactions)
 
 
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    bank = load_bank(spark, root)
+    sketches = store.refresh_activity_sketches(spark, bank.accounts, bank.transactions,
+                                               store.fresh_root(spark, "rolling_active_customers"))
+    return estimates.rolling_active_customers(sketches)
+
+
 def approx_balance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_balance_quantiles(load_bank(spark, root).accounts)
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.expressions import money_sum, month_of, zero_if_null
 from ..functions.rollups import ACTIVE
-from ..operators import identity, quality, upkeep
+from ..operators import estimates, identity, quality, upkeep
 from ..session import work_dir
 from ..sources import tables
 
@@ -376,6 +376,23 @@ def cascade_delete_closures(spark: SparkSession, closures: DataFrame, c: DataFra
     return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_kept bigint")
 
 
+def refresh_activity_sketches(spark: SparkSession, a: DataFrame, t: DataFrame, root: str,
+                              namespace: str = "activity") -> DataFrame:
+    """Add transactions to the stored daily sketches of active customers.
+
+    Only the new transactions ``t`` are read, not those of earlier loads.  A
+    sketch takes each customer once, so rows may come again: as replays, or
+    because a stopped load is repeated.
+    """
+    store = TableStore(spark, root, namespace)
+    sketches = estimates.daily_activity_sketches(a, t)
+    stored = store.read_current("daily_customers")
+    if stored is not None:
+        sketches = estimates.merge_activity_sketches(stored.unionByName(sketches))
+    store.write_next("daily_customers", sketches)
+    return store.read_current("daily_customers")
+
+
 def _commit_log(store: TableStore, log: str) -> set[str]:
     if not store.exists(log):
         return set()
