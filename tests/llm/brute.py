@@ -174,3 +174,14 @@ def fewest_sequences(lengths, capacity):
 
     place(0, [])
     return best
+
+
+def template_share(text, template):
+    """Largest share of a template's words in one line of a text, or in a run as long as the template."""
+    wanted, best = template.split(), 0
+    for block in re.split(r"\n\s*\n|(?<=[.!?])\s+", text):
+        words = re.findall(r"\w+", block)
+        runs = [re.findall(r"\w+", line) for line in re.split(r"[\n\r]+", block)]
+        runs += [words[i:i + len(wanted)] for i in range(len(words))]
+        best = max([best, *(len({*run} & {*wanted}) for run in runs)])
+    return best / len(wanted)

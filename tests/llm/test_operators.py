@@ -244,6 +244,21 @@ def test_license_scan(docs):
         assert ("mit-notice" in r["labels"]) == ("Released" in texts[r["doc_id"]])
 
 
+def test_template_join_equals_plain_comparison(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(14)]
+    templates = {" ".join(rng.sample(words, n)): f"t{n}" for n in (3, 5, 7, 9)}
+    ends = [" "] * 12 + ["\n", "\r\n", "\n\n", ". "]
+    texts = ["".join(rng.choice(words) + rng.choice(ends) for _ in range(rng.randint(0, 30))) for _ in range(150)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    keys = {r[0]: r[1] for r in rows.select(F.xxhash64("doc_id", "text"), "doc_id").collect()}
+    got = {(keys[r["row_key"]], r["label"]): round(r["share"], 9)
+           for r in license_scan.template_matches(rows, templates, 0.7).collect()}
+    expected = {(i, label): round(share, 9) for i, text in enumerate(texts) for template, label in templates.items()
+                if (share := brute.template_share(text, template)) >= 0.7}
+    assert len(expected) > 50 and got == expected
+
+
 def test_wrapped_license_texts(spark):
     mit = ["Permission is hereby granted, free of charge, to any person obtaining a copy",
            'of this software and associated documentation files (the "Software"), to deal',
