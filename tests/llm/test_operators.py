@@ -3,6 +3,7 @@
 All texts, URLs and conversations here are made up for the tests.
 """
 
+import json
 import os
 import random
 import zlib
@@ -244,6 +245,13 @@ def test_license_scan(docs):
         assert ("mit-notice" in r["labels"]) == ("Released" in texts[r["doc_id"]])
 
 
+def test_decoding_skips_ids_without_a_label(spark):
+    rows = spark.createDataFrame([([-1, 5, 10**9, 6],), ([],), (None,), ([5],), ([-7],)], "ids array<int>").coalesce(1)
+    label = {i: t for t, i in json.loads(tokenizers.tokenizer_json("word_bpe_49k.json"))["model"]["vocab"].items()}
+    back = [r[0] for r in rows.select(bpe.decode(spark, F.col("ids"))).collect()]
+    assert back == [f"{label[5]} {label[6]}", "", "", label[5], ""]
+
+
 def test_template_join_equals_plain_comparison(spark):
     rng = random.Random(11)
     words = [f"w{i}" for i in range(14)]
