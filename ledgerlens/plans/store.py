@@ -434,8 +434,8 @@ def incremental_transaction_load(spark: SparkSession, source: DataFrame, root: s
         within = above if hi is None else above & (F.col("transaction_id") <= hi)
         batch = rows.filter(within).dropDuplicates(["transaction_id"])
         if store.exists("ledger"):
-            batch = batch.join(store.read("ledger").select("transaction_id"), "transaction_id",
-                               "left_anti")
+            stored = store.read("ledger").filter(within).select("transaction_id")  # skips files of other ids
+            batch = batch.join(stored, "transaction_id", "left_anti")
         store.write("ledger", batch.checkpoint(eager=True), mode="append")
         _commit(store, "ledger_commits", step)
     return tables.conform(store.read("ledger"), tables.TRANSACTIONS)
