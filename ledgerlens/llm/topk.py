@@ -83,8 +83,12 @@ def _search(k: int):
 
 
 def _blocks(rows: DataFrame, blocks: int, name: str, others: int, other: str) -> DataFrame:
-    """Deal rows into blocks, each once for every block of the other side."""
-    return rows.select(F.pmod(F.xxhash64("vec_id", "weights"), F.lit(blocks)).alias(name),
+    """Deal rows into blocks, each once for every block of the other side.
+
+    Both block numbers have one type, since equal numbers of different types
+    go to different partitions.
+    """
+    return rows.select(F.pmod(F.xxhash64("vec_id", "weights"), F.lit(blocks)).cast("int").alias(name),
                        F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
                        "vec_id", "weights")
 

@@ -226,6 +226,20 @@ def test_top_k(spark, monkeypatch, rows):
     assert topk.top_k(frame, frame.where("vec_id = 0").limit(1), 2).count() == 2  # most blocks have no query
 
 
+def test_top_k_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(topk, "CANDIDATE_ROWS", 20)
+    monkeypatch.setattr(topk, "QUERY_ROWS", 7)
+    weights = {i: [i % 7 - 3, i % 5, i] for i in range(90)}
+    frame = spark.createDataFrame(list(weights.items()), "vec_id long, weights array<long>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        got = topk.top_k(frame, frame.where("vec_id % 3 = 0"), 5).collect()
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert sorted(map(tuple, got)) == sorted(brute.top_k(weights, range(0, 90, 3), 5))
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x", "allow"),
              ("b.a.org", "/", "allow"), ("com", "/de/1", "block")]
