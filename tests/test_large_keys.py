@@ -39,3 +39,15 @@ def test_orphans_leave_transactions_in_place(spark):
     found = quality.orphan_records(c, a, t)
     assert "SortMergeJoin [account_id" not in plan_of(found)
     assert found.count() == sum(account != 8 for _, account, *_ in BUSY)
+
+
+def test_cleaning_groups_the_ledger_once(spark):
+    _, _, t = fixtures.bank(spark, transactions=BUSY + BUSY[:9] + [(900, *BUSY[0][1:]), (901, *BUSY[0][1:])])
+    lacking = [(i, 1, "Debit", None, None, dt.datetime(2026, 1, 1)) for i in (902, 903, 903)]
+    t = t.unionByName(spark.createDataFrame(lacking, tables.TRANSACTIONS))
+    cleaned = quality.cleaned_transactions(t)
+    assert exchanges(cleaned) == 1
+    first = {}
+    for i, *row in BUSY:
+        first.setdefault((row[0], row[3], row[4]), i)
+    assert sorted(r[0] for r in cleaned.collect()) == sorted([*first.values(), 902, 903])
