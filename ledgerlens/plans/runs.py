@@ -58,17 +58,14 @@ def stage_inputs(spark: SparkSession, c: DataFrame, a: DataFrame, t: DataFrame,
     """Write one deduplicated copy of the inputs and read it back.
 
     Every report of a run counts a stored copy once and deduplicates on the
-    key; over these tables the reports read no replays and fewer columns, so a
+    key; these tables hold each key's row in a bucket of its own key, so a
     run shuffles the ledger once here instead of once per report.
     """
     store = TableStore(spark, root, "run_inputs")
     store.write("customers", tables.conform(c, tables.CUSTOMERS))
-    store.write("accounts", tables.conform(a, tables.ACCOUNTS).dropDuplicates(["account_id"]))
-    store.write("transactions",
-                tables.conform(t, tables.TRANSACTIONS).dropDuplicates(["transaction_id"]))
     return (tables.conform(store.read("customers"), tables.CUSTOMERS),
-            tables.conform(store.read("accounts"), tables.ACCOUNTS),
-            tables.conform(store.read("transactions"), tables.TRANSACTIONS))
+            store.write_by_key("accounts", tables.conform(a, tables.ACCOUNTS), "account_id"),
+            store.write_by_key("transactions", tables.conform(t, tables.TRANSACTIONS), "transaction_id"))
 
 
 def core_analysis_run(spark, c, a, t, root, as_of=reports.DEFAULT_AS_OF,

@@ -51,3 +51,10 @@ def test_cleaning_groups_the_ledger_once(spark):
     for i, *row in BUSY:
         first.setdefault((row[0], row[3], row[4]), i)
     assert sorted(r[0] for r in cleaned.collect()) == sorted([*first.values(), 902, 903])
+
+
+def test_reports_of_a_run_find_equal_ids_together(spark, scratch):
+    c, a, t = fixtures.bank(spark, [(1, "A", "B", "Pune", "West")], [(8, 1, "Savings", "Active", 1)], BUSY * 2)
+    _, _, staged = runs.stage_inputs(spark, c, a, t, scratch)
+    distinct = rollups.transactions_where(staged, staged["transaction_type"] == "Debit", ["amount"])
+    assert exchanges(distinct) == 0 and distinct.count() == len(BUSY)
