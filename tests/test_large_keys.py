@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlens.functions import rollups
 from ledgerlens.operators import quality
-from ledgerlens.plans import runs
+from ledgerlens.plans import runs, store
 from ledgerlens.sources import tables
 
 from . import fixtures
@@ -58,3 +58,23 @@ def test_reports_of_a_run_find_equal_ids_together(spark, scratch):
     _, _, staged = runs.stage_inputs(spark, c, a, t, scratch)
     distinct = rollups.transactions_where(staged, staged["transaction_type"] == "Debit", ["amount"])
     assert exchanges(distinct) == 0 and distinct.count() == len(BUSY)
+
+
+def test_repostings_need_one_exchange_of_the_ledger(spark):
+    _, _, t = fixtures.bank(spark, transactions=BUSY + BUSY[:9] + [(900, *BUSY[0][1:]), (901, *BUSY[0][1:])])
+    found = quality.duplicate_transactions(t)
+    assert plan_of(found).count("FileScan") + plan_of(found).count("Scan ExistingRDD") == 1
+    assert {(r["transaction_id"], r["kept_transaction_id"]) for r in found.collect()} >= {(900, 1), (901, 1)}
+
+
+def test_cleaned_tables_by_account_are_not_made_distinct_again(spark, scratch):
+    _, a, t = fixtures.bank(spark, accounts=[(8, 1, "Savings", "Active", 1)], transactions=BUSY * 2)
+    by_month = store.write_clean_tables(spark, a, t, scratch, "by_month").read("transactions")
+    by_account = store.write_clean_tables(spark, a, t, scratch, "by_account", by_account=True).read("transactions")
+    assert sorted(by_account.collect()) == sorted(by_month.collect())
+    known = rollups.known_unique(by_account, "transaction_id")
+    assert exchanges(rollups.transactions_where(known, None, ["amount"])) == 0
+    assert exchanges(rollups.account_activity(known)) == 1
+    assert rollups.account_activity(known).exceptAll(rollups.account_activity(t)).isEmpty()
+    twice = rollups.unique_by(known, "transaction_id", ["amount"]).crossJoin(spark.range(2).select())
+    assert rollups.unique_by(twice, "transaction_id").count() == by_month.count()  # the note is used once
