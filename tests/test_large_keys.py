@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlens.functions import rollups
-from ledgerlens.operators import quality
+from ledgerlens.operators import quality, reviews
 from ledgerlens.plans import runs, store
 from ledgerlens.sources import tables
 
@@ -78,3 +78,10 @@ def test_cleaned_tables_by_account_are_not_made_distinct_again(spark, scratch):
     assert rollups.account_activity(known).exceptAll(rollups.account_activity(t)).isEmpty()
     twice = rollups.unique_by(known, "transaction_id", ["amount"]).crossJoin(spark.range(2).select())
     assert rollups.unique_by(twice, "transaction_id").count() == by_month.count()  # the note is used once
+
+
+def test_usual_sizes_are_stored_before_they_meet_the_ledger(spark):
+    _, _, t = fixtures.bank(spark, transactions=[*BUSY, (900, 1, "Debit", "Shopping", 500, "2026-02-01 00:00:00")])
+    found = reviews.unusual_transactions(t)
+    assert "Window" not in plan_of(found) and "HashAggregate" not in plan_of(found)
+    assert [r["transaction_id"] for r in found.collect()] == [900]
