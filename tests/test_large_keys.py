@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.functions import rollups
 from ledgerlens.operators import quality, reviews
@@ -85,3 +86,27 @@ def test_usual_sizes_are_stored_before_they_meet_the_ledger(spark):
     found = reviews.unusual_transactions(t)
     assert "Window" not in plan_of(found) and "HashAggregate" not in plan_of(found)
     assert [r["transaction_id"] for r in found.collect()] == [900]
+
+
+def test_checked_transactions_are_spread_over_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rollups, "TASK_ROWS", 50)
+    c, a, t = fixtures.bank(spark, [(1, "A", "B", "Pune", "West")], [(1, 1, "Savings", "Active", 1)], BUSY * 2)
+    breaches = quality.validate_constraints(c, a, t).checkpoint()
+    repeated = breaches.filter("table_name = 'transactions' AND rule = 'primary_key'")
+    assert sorted(r.row_key for r in repeated.collect()) == [i for i, *_ in BUSY]
+    found = quality.transactions_with_reason(t, a.withColumn("reason", F.lit(None).cast("string")), breaches)
+    rows = found.select("transaction_id", "reason", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r[0], r[1]) for r in rows) == [(i, None if account == 1 else "foreign_key") for i, account, *_ in BUSY]
+    tasks = [r.task for r in rows]
+    assert max(map(tasks.count, set(tasks))) <= 50
+
+
+@pytest.mark.parametrize("most", [1, 1000])
+def test_rows_without_an_id_take_the_reason_listed_for_no_id(spark, monkeypatch, most):
+    monkeypatch.setattr(rollups, "TASK_ROWS", most)
+    c, a, t = fixtures.bank(spark, [(1, "A", "B", "Pune", "West")], [(1, 1, "Savings", "Active", 1)],
+                            [(None, 1, *BUSY[0][2:]), (None, 1, *BUSY[0][2:]), (7, 1, *BUSY[0][2:])])
+    breaches = quality.validate_constraints(c, a, t).checkpoint()
+    found = quality.transactions_with_reason(t, a.withColumn("reason", F.lit(None).cast("string")), breaches)
+    assert {(r.transaction_id, r.reason) for r in found.collect()} == {(None, "not_null"), (7, None)}
+    assert found.count() == 2
